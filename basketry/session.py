@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings that every job in the library relies on.  Times carry no zone, so
@@ -14,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -38,24 +41,30 @@ def checkpoint_dir(spark: SparkSession) -> str:
     every executor can reach, so the library never invents one: a session
     without the setting is an error.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
             "(for example an object-store or HDFS path) before running "
             "iterative jobs")
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(configured)
+    sc.setCheckpointDir(configured)
     return configured
 
 
 def cut_lineage(df, spark: SparkSession | None = None):
-    """Materialise ``df`` in the shared checkpoint folder and return it.
+    """Write ``df`` as a Parquet table under the shared checkpoint folder and read it back.
 
-    Used inside loops so plans do not grow with the number of rounds and a
-    lost executor only recomputes from the last checkpoint.
+    Used inside loops: the returned DataFrame's plan is a plain file scan,
+    so plans and their size estimates do not grow with the number of
+    rounds, and a lost executor re-reads shared storage instead of
+    recomputing earlier rounds.
     """
     spark = spark or df.sparkSession
-    checkpoint_dir(spark)
-    return df.checkpoint(eager=True)
+    base = checkpoint_dir(spark).rstrip("/")
+    path = f"{base}/basketry-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

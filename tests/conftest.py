@@ -14,9 +14,8 @@ def spark():
         "spark.default.parallelism": "8",
         "spark.driver.memory": "4g",
         "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
+        "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
     })
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
