@@ -69,8 +69,11 @@ def customer_totals(clean: DataFrame) -> DataFrame:
                  *[F.sum(f"rev_{name}").alias(f"rev_{name}") for name in CATEGORIES]))
 
 
-def _with_recency(totals: DataFrame) -> DataFrame:
-    reference = totals.select(F.max("last_purchase") + one_day()).scalar()
+def _with_recency(totals: DataFrame, reference=None) -> DataFrame:
+    if reference is None:
+        reference = totals.select(F.max("last_purchase") + one_day()).scalar()
+    elif not isinstance(reference, Column):
+        reference = F.lit(reference)
     return totals.withColumn("Recency", whole_days_between(F.col("last_purchase"), reference))
 
 
@@ -118,9 +121,14 @@ def primary_country(clean: DataFrame, home_country: str = HOME_COUNTRY) -> DataF
             .withColumn("IsUK", (F.col("PrimaryCountry") == F.lit(home_country)).cast("int")))
 
 
-def customer_features(clean: DataFrame, home_country: str = HOME_COUNTRY) -> DataFrame:
-    """One wide row per customer: RFM, five category shares, primary country, home flag."""
-    totals = _with_recency(customer_totals(clean))
+def customer_features(clean: DataFrame, home_country: str = HOME_COUNTRY, reference=None) -> DataFrame:
+    """One wide row per customer: RFM, five category shares, primary country, home flag.
+
+    ``reference`` overrides the recency reference date (by default the
+    latest clean timestamp of ``clean`` plus 24 hours), for scoring a
+    subset of customers against the whole table's date.
+    """
+    totals = _with_recency(customer_totals(clean), reference)
     geography = primary_country(clean, home_country)
     return (totals.join(geography, "CustomerID", "left")
             .select("CustomerID", "Recency", "Frequency", "Monetary",
@@ -129,7 +137,7 @@ def customer_features(clean: DataFrame, home_country: str = HOME_COUNTRY) -> Dat
                     F.coalesce(F.col("IsUK"), F.lit(0)).cast("int").alias("IsUK")))
 
 
-def purchase_summary(clean: DataFrame) -> DataFrame:
+def purchase_summary(clean: DataFrame, end_day=None) -> DataFrame:
     """Repeat-purchase summary of the customers who bought on two or more days.
 
     repeat_count = purchase days - 1; active_days = days from first to last
@@ -140,7 +148,10 @@ def purchase_summary(clean: DataFrame) -> DataFrame:
     """
     days = (clean.groupBy("CustomerID", F.to_date("InvoiceDate").alias("day"))
             .agg(F.sum("TotalPrice").alias("spend")))
-    end_day = days.select(F.max("day")).scalar()
+    if end_day is None:
+        end_day = days.select(F.max("day")).scalar()
+    elif not isinstance(end_day, Column):
+        end_day = F.lit(end_day)
     first_day = F.min("day").over(Window.partitionBy("CustomerID"))
     summary = (days.withColumn("first_day", first_day)
                .groupBy("CustomerID")

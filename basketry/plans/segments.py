@@ -274,3 +274,18 @@ FROM sw CROSS JOIN range(1, {bins + 1}) b(bin) LEFT JOIN c ON c.bin = b.bin)
 
 
 RFM_HISTOGRAMS_SQL = "\nUNION ALL\n".join(histogram_sql("customer_segments", c, 40) for c in RFM_COLUMNS)
+
+
+DASHBOARD_DEFAULT_VIEW_SQL = """
+SELECT * FROM customer_segments
+WHERE PrimaryCountry IS NOT NULL
+  AND CLV_6m >= (SELECT round_even(min(CLV_6m), 2) FROM customer_segments)
+  AND Frequency >= (SELECT min(Frequency) FROM customer_segments)
+"""
+
+FILTER_BOUNDS_SQL = """
+SELECT round_even(min(CLV_6m), 2) AS MinCLV, round_even(max(CLV_6m), 2) AS MaxCLV,
+       CASE WHEN max(CLV_6m) > 1000 THEN 10.0 ELSE 1.0 END AS CLVStep,
+       CAST(min(Frequency) AS BIGINT) AS MinFrequency, CAST(max(Frequency) AS BIGINT) AS MaxFrequency
+FROM customer_segments
+"""
