@@ -116,8 +116,9 @@ def describe(df: DataFrame, columns: list[str], approximate: bool = False,
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over rows where both are present.
 
-    Null when either side is constant over those rows or fewer than two
-    rows remain (no division-by-zero error under ANSI mode).  The diagonal
+    Null when either side is constant over those rows (tested exactly as
+    min == max, since a constant column's deviation can come out as a
+    rounding residue) or fewer than two rows remain.  The diagonal
     is exactly 1 when defined and values are clipped to [-1, 1].
     """
     aggs = []
@@ -130,11 +131,12 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
             xv = F.when(both, F.col(x).cast("double"))
             yv = F.when(both, F.col(y).cast("double"))
             name = f"r_{i}_{j}"
+            varies = (F.min(xv) < F.max(xv)) & (F.min(yv) < F.max(yv))
             if i == j:
-                aggs.append(F.when(F.stddev_samp(xv) > 0, F.lit(1.0)).alias(name))
+                aggs.append(F.when(varies, F.lit(1.0)).alias(name))
             else:
                 raw = F.try_divide(F.covar_samp(xv, yv), F.stddev_samp(xv) * F.stddev_samp(yv))
-                aggs.append(F.least(F.greatest(raw, F.lit(-1.0)), F.lit(1.0)).alias(name))
+                aggs.append(F.when(varies, F.least(F.greatest(raw, F.lit(-1.0)), F.lit(1.0))).alias(name))
             pairs.append((x, y, name))
             if i != j:
                 pairs.append((y, x, name))

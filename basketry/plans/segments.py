@@ -231,9 +231,12 @@ DESCRIBE_CUSTOMERS_SQL = "\nUNION ALL\n".join(
 FROM customer_segments""" for c in DESCRIBED_COLUMNS)
 
 RFM_CORRELATION_SQL = "\nUNION ALL\n".join(
-    (f"SELECT '{x}' AS X, '{y}' AS Y, CASE WHEN stddev_samp({x}) > 0 THEN 1.0 END AS Correlation FROM customer_segments"
+    (f"SELECT '{x}' AS X, '{y}' AS Y, CASE WHEN min({x}) < max({x}) THEN 1.0 END AS Correlation "
+     f"FROM customer_segments WHERE {x} IS NOT NULL"
      if x == y else
-     f"SELECT '{x}' AS X, '{y}' AS Y, greatest(-1.0, least(1.0, corr({x}, {y}))) AS Correlation FROM customer_segments")
+     f"SELECT '{x}' AS X, '{y}' AS Y, CASE WHEN min({x}) < max({x}) AND min({y}) < max({y}) "
+     f"THEN greatest(-1.0, least(1.0, corr({x}, {y}))) END AS Correlation "
+     f"FROM customer_segments WHERE {x} IS NOT NULL AND {y} IS NOT NULL")
     for x in RFM_COLUMNS for y in RFM_COLUMNS)
 
 CLV_BOX_STATS_SQL = """
