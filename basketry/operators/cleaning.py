@@ -107,6 +107,17 @@ def clean_transactions(lines: DataFrame) -> DataFrame:
     return distinct.withColumn("TotalPrice", F.col("Quantity") * F.col("UnitPrice"))
 
 
+def latest_clean_time(lines: DataFrame) -> Column:
+    """The latest InvoiceDate among clean lines, as a scalar subquery over the raw lines.
+
+    Removing repeats cannot change a maximum, so the subquery needs only
+    the validity filter: one scan of three columns and a map-side partial
+    aggregate, no shuffle of the lines.
+    """
+    invoice_date = dict(_normalized_pairs(lines))["InvoiceDate"]
+    return lines.filter(~missing_customer(lines) & positive_line()).select(F.max(invoice_date)).scalar()
+
+
 def quarantine_invalid_lines(lines: DataFrame) -> DataFrame:
     """Raw lines that cleaning rejects, unchanged, each with its reason.
 

@@ -1,11 +1,11 @@
 """Per-customer features from clean invoice lines.
 
 Shape of the plan.  Clean lines arrive hash-partitioned by (CustomerID,
-InvoiceNo).  Line-level work is first reduced to one row per invoice
-without another exchange; per-customer aggregates then shuffle only
-those invoice rows, after a map-side partial aggregate.  Geography is
-reduced to (customer, country) first.  Both customer-level results are
-hash-partitioned by CustomerID, so joining them needs no extra exchange.
+InvoiceNo).  Line-level work is first reduced to one row per (customer,
+invoice, country) without another exchange; those rows are rolled up to
+(customer, country) and then to the customer, each step shuffling only
+map-side partial aggregates.  Spend, categories, invoice counts and the
+primary country all come out of that one chain, with no join.
 No step ever groups all lines of one customer into one task, which keeps
 a wholesale account with a large share of the lines from becoming a
 straggler.
@@ -44,29 +44,62 @@ def reference_dates(clean: DataFrame) -> DataFrame:
             .withColumn("reference_date", F.col("observation_end") + one_day()))
 
 
-def invoice_totals(clean: DataFrame) -> DataFrame:
-    """One row per (customer, invoice): latest time, revenue and revenue per category.
+def reference_from_latest(latest: Column) -> Column:
+    """The recency reference date for a given latest clean timestamp."""
+    return latest + one_day()
 
-    Grouping keys match the partitioning of the clean lines, so this
-    aggregate runs without an exchange.
+
+def invoice_country_totals(clean: DataFrame) -> DataFrame:
+    """One row per (customer, invoice, country): latest time, revenue and revenue per category.
+
+    The grouping keys contain the (CustomerID, InvoiceNo) partitioning of
+    the clean lines, so this aggregate runs without an exchange, and every
+    customer-level result below starts from it, letting Spark reuse one
+    shuffle of the lines for all of them.
     """
     category = category_of(F.col("Description"))
     per_category = [F.sum(F.when(category == F.lit(name), F.col("TotalPrice")).otherwise(F.lit(0.0)))
                     .alias(f"rev_{name}") for name in CATEGORIES]
-    return (clean.groupBy("CustomerID", "InvoiceNo")
+    return (clean.groupBy("CustomerID", "InvoiceNo", "Country")
             .agg(F.max("InvoiceDate").alias("last_at"),
                  F.sum("TotalPrice").alias("revenue"),
                  *per_category))
 
 
-def customer_totals(clean: DataFrame) -> DataFrame:
-    """Per customer: last purchase, distinct invoices, spend and spend per category."""
-    invoices = invoice_totals(clean)
-    return (invoices.groupBy("CustomerID")
+def customer_country_rollup(clean: DataFrame) -> DataFrame:
+    """Per (customer, country): latest time, revenue, revenue per category and invoices first seen there.
+
+    An invoice whose lines carry two countries is counted once, under
+    the first of them: a window over each (customer, invoice) marks one
+    row, and it needs no exchange because the rows are already
+    partitioned by (customer, invoice).
+    """
+    once = F.row_number().over(Window.partitionBy("CustomerID", "InvoiceNo")
+                               .orderBy(F.col("Country").asc_nulls_first())) == 1
+    rows = invoice_country_totals(clean).withColumn("invoice_once", once.cast("long"))
+    return (rows.groupBy("CustomerID", "Country")
+            .agg(F.max("last_at").alias("last_at"), F.sum("revenue").alias("revenue"),
+                 F.sum("invoice_once").alias("invoices"),
+                 *[F.sum(f"rev_{name}").alias(f"rev_{name}") for name in CATEGORIES]))
+
+
+def customer_totals(clean: DataFrame, home_country: str = HOME_COUNTRY) -> DataFrame:
+    """Per customer: last purchase, distinct invoices, spend, spend per category and primary country.
+
+    One chain of aggregates over a single shuffle of the lines: no join,
+    and the country ranking happens in the same customer-level aggregate
+    (null countries are kept out by a null ranking key).  Revenues are
+    ranked after rounding to 6 decimals, so the order of partial sums
+    cannot flip a tie; ties go to the name first in code-point order.
+    """
+    rank_key = F.when(F.col("Country").isNotNull(), F.struct(-F.round(F.col("revenue"), 6), F.col("Country")))
+    return (customer_country_rollup(clean).groupBy("CustomerID")
             .agg(F.max("last_at").alias("last_purchase"),
-                 F.count(F.lit(1)).cast("bigint").alias("Frequency"),
+                 F.sum("invoices").cast("bigint").alias("Frequency"),
                  F.sum("revenue").alias("Monetary"),
-                 *[F.sum(f"rev_{name}").alias(f"rev_{name}") for name in CATEGORIES]))
+                 F.min_by("Country", rank_key).alias("PrimaryCountry"),
+                 *[F.sum(f"rev_{name}").alias(f"rev_{name}") for name in CATEGORIES])
+            .withColumn("IsUK", F.coalesce((F.col("PrimaryCountry") == F.lit(home_country)).cast("int"), F.lit(0))))
 
 
 def _with_recency(totals: DataFrame, reference=None) -> DataFrame:
@@ -82,9 +115,9 @@ def _shares(total: Column) -> list[Column]:
             for name in CATEGORIES]
 
 
-def rfm(clean: DataFrame) -> DataFrame:
+def rfm(clean: DataFrame, reference=None) -> DataFrame:
     """Recency (whole days to the reference date), Frequency (distinct invoices), Monetary (spend)."""
-    return _with_recency(customer_totals(clean)).select("CustomerID", "Recency", "Frequency", "Monetary")
+    return _with_recency(customer_totals(clean), reference).select("CustomerID", "Recency", "Frequency", "Monetary")
 
 
 def category_revenue(clean: DataFrame) -> DataFrame:
@@ -102,23 +135,14 @@ def category_shares(clean: DataFrame) -> DataFrame:
 
 def customer_country_revenue(clean: DataFrame) -> DataFrame:
     """Revenue per customer and known (non-null) country."""
-    return (clean.filter(F.col("Country").isNotNull())
-            .groupBy("CustomerID", "Country").agg(F.sum("TotalPrice").alias("Revenue")))
+    return (customer_country_rollup(clean).filter(F.col("Country").isNotNull())
+            .select("CustomerID", "Country", F.col("revenue").alias("Revenue")))
 
 
 def primary_country(clean: DataFrame, home_country: str = HOME_COUNTRY) -> DataFrame:
-    """Country of highest spend per customer and the home-country flag.
-
-    Revenues are compared after rounding to 6 decimals so that the order
-    in which partial sums were added cannot flip a tie; ties go to the
-    name first in code-point order.  Customers with no known country get
-    no row.
-    """
-    by_country = customer_country_revenue(clean)
-    rank_key = F.struct(-F.round(F.col("Revenue"), 6), F.col("Country"))
-    return (by_country.groupBy("CustomerID")
-            .agg(F.min_by("Country", rank_key).alias("PrimaryCountry"))
-            .withColumn("IsUK", (F.col("PrimaryCountry") == F.lit(home_country)).cast("int")))
+    """Country of highest spend per customer and the home-country flag; customers with no known country get no row."""
+    return (customer_totals(clean, home_country).filter(F.col("PrimaryCountry").isNotNull())
+            .select("CustomerID", "PrimaryCountry", "IsUK"))
 
 
 def customer_features(clean: DataFrame, home_country: str = HOME_COUNTRY, reference=None) -> DataFrame:
@@ -128,13 +152,9 @@ def customer_features(clean: DataFrame, home_country: str = HOME_COUNTRY, refere
     latest clean timestamp of ``clean`` plus 24 hours), for scoring a
     subset of customers against the whole table's date.
     """
-    totals = _with_recency(customer_totals(clean), reference)
-    geography = primary_country(clean, home_country)
-    return (totals.join(geography, "CustomerID", "left")
-            .select("CustomerID", "Recency", "Frequency", "Monetary",
-                    *_shares(F.col("Monetary")),
-                    "PrimaryCountry",
-                    F.coalesce(F.col("IsUK"), F.lit(0)).cast("int").alias("IsUK")))
+    totals = _with_recency(customer_totals(clean, home_country), reference)
+    return totals.select("CustomerID", "Recency", "Frequency", "Monetary",
+                         *_shares(F.col("Monetary")), "PrimaryCountry", F.col("IsUK").cast("int").alias("IsUK"))
 
 
 def purchase_summary(clean: DataFrame, end_day=None) -> DataFrame:
@@ -195,7 +215,7 @@ def time_to_second_order(clean: DataFrame) -> DataFrame:
                      / F.lit(86_400_000_000.0)).alias("days_between")))
 
 
-def retention_rates(clean: DataFrame, windows=(90, 180)) -> DataFrame:
+def retention_rates(clean: DataFrame, windows=(90, 180), observation_end=None) -> DataFrame:
     """Share of customers, observed long enough, who order again within each window.
 
     eligible: first order at least ``window`` days before the observation
@@ -203,7 +223,8 @@ def retention_rates(clean: DataFrame, windows=(90, 180)) -> DataFrame:
     ``window`` days after it.
     """
     orders = order_times(clean)
-    observation_end = clean.select(F.max("InvoiceDate")).scalar()
+    if observation_end is None:
+        observation_end = clean.select(F.max("InvoiceDate")).scalar()
     first = orders.groupBy("CustomerID").agg(F.min("order_at").alias("first_order_at"))
     next_order = (orders.join(first, "CustomerID")
                   .filter(F.col("order_at") > F.col("first_order_at"))

@@ -10,6 +10,7 @@ test suite runs both and compares them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketry.operators import cleaning, features, profiling
 from basketry.sources.tables import read_invoice_lines
@@ -19,6 +20,12 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_transactions(read_invoice_lines(spark, tables_dir))
 
 
+def _clean_and_latest(spark: SparkSession, tables_dir: str):
+    """Clean lines and their latest timestamp (a cheap scalar over the raw lines)."""
+    lines = read_invoice_lines(spark, tables_dir)
+    return cleaning.clean_transactions(lines), cleaning.latest_clean_time(lines)
+
+
 # --------------------------------------------------------------------------
 # Cleaning rules one at a time
 # --------------------------------------------------------------------------
@@ -94,12 +101,16 @@ def line_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reference_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observation end and recency reference date."""
-    return features.reference_dates(_clean(spark, tables_dir))
+    lines = read_invoice_lines(spark, tables_dir)
+    latest = cleaning.latest_clean_time(lines)
+    return spark.range(1).select(latest.alias("observation_end"),
+                                 features.reference_from_latest(latest).alias("reference_date"))
 
 
 def rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recency, frequency and spend per customer."""
-    return features.rfm(_clean(spark, tables_dir))
+    clean, latest = _clean_and_latest(spark, tables_dir)
+    return features.rfm(clean, features.reference_from_latest(latest))
 
 
 def category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,12 +135,14 @@ def primary_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide feature row per customer used by CLV and clustering."""
-    return features.customer_features(_clean(spark, tables_dir))
+    clean, latest = _clean_and_latest(spark, tables_dir)
+    return features.customer_features(clean, reference=features.reference_from_latest(latest))
 
 
 def purchase_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeat-buyer summary feeding the lifetime-value models."""
-    return features.purchase_summary(_clean(spark, tables_dir))
+    clean, latest = _clean_and_latest(spark, tables_dir)
+    return features.purchase_summary(clean, end_day=F.to_date(latest))
 
 
 def time_to_second_order(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,7 +152,8 @@ def time_to_second_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def retention_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """90- and 180-day repeat-order rates."""
-    return features.retention_rates(_clean(spark, tables_dir))
+    clean, latest = _clean_and_latest(spark, tables_dir)
+    return features.retention_rates(clean, observation_end=latest)
 
 
 # --------------------------------------------------------------------------
