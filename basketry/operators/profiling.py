@@ -52,65 +52,68 @@ def equal_width_histograms(df: DataFrame, columns: list[str], bins: int) -> Data
     """``bins`` equal-width counts per column over its non-null values.
 
     lo and hi are the column's minimum and maximum, widened by 0.5 on both
-    sides when equal.  Every bin appears, empty ones with count 0.
+    sides when equal.  Every bin appears, empty ones with count 0.  All
+    columns are binned in one pass: each row emits one (feature, bin)
+    pair per column and a single grouped count follows.  The bounds (two
+    numbers per column) come from one aggregate read back to the driver.
     """
     spark = df.sparkSession
-    pieces = []
-    for name in columns:
-        value = F.col(name).cast("double")
-        raw_lo = df.select(F.min(value)).scalar()
-        raw_hi = df.select(F.max(value)).scalar()
-        lo = F.when(raw_lo == raw_hi, raw_lo - 0.5).otherwise(raw_lo)
-        hi = F.when(raw_lo == raw_hi, raw_hi + 0.5).otherwise(raw_hi)
-        width = (hi - lo) / F.lit(float(bins))
-        counts = (df.filter(value.isNotNull())
-                  .select(_bin_index(value, lo, width, bins).alias("Bin"))
-                  .groupBy("Bin").agg(F.count(F.lit(1)).alias("Count")))
-        grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("Bin"))
-        pieces.append(
-            grid.join(counts, "Bin", "left")
-            .select(F.lit(name).alias("Feature"), "Bin",
-                    (lo + (F.col("Bin") - 1).cast("double") * width).alias("Lower"),
-                    (lo + F.col("Bin").cast("double") * width).alias("Upper"),
+    stats = df.agg(*[F.min(F.col(c).cast("double")).alias(f"lo{i}") for i, c in enumerate(columns)],
+                   *[F.max(F.col(c).cast("double")).alias(f"hi{i}") for i, c in enumerate(columns)]).first()
+    bounds = {}
+    for i, name in enumerate(columns):
+        raw_lo, raw_hi = stats[f"lo{i}"], stats[f"hi{i}"]
+        if raw_lo is None:
+            bounds[name] = (F.lit(None).cast("double"), F.lit(None).cast("double"))
+            continue
+        lo, hi = (raw_lo - 0.5, raw_hi + 0.5) if raw_lo == raw_hi else (raw_lo, raw_hi)
+        bounds[name] = (F.lit(float(lo)), F.lit((float(hi) - float(lo)) / float(bins)))
+    pairs = [F.struct(F.lit(name).alias("Feature"),
+                      F.when(F.col(name).isNotNull(),
+                             _bin_index(F.col(name).cast("double"), lo, width, bins)).alias("Bin"))
+             for name, (lo, width) in bounds.items()]
+    counts = (df.select(F.inline(F.array(*pairs)))
+              .filter(F.col("Bin").isNotNull())
+              .groupBy("Feature", "Bin").agg(F.count(F.lit(1)).alias("Count")))
+    grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("Bin"),
+                                           F.explode(F.array(*[F.lit(c) for c in columns])).alias("Feature"))
+    lower = None
+    upper = None
+    for name, (lo, width) in bounds.items():
+        this = F.col("Feature") == F.lit(name)
+        lo_edge = lo + (F.col("Bin") - 1).cast("double") * width
+        hi_edge = lo + F.col("Bin").cast("double") * width
+        lower = F.when(this, lo_edge) if lower is None else lower.when(this, lo_edge)
+        upper = F.when(this, hi_edge) if upper is None else upper.when(this, hi_edge)
+    return (grid.join(counts, ["Feature", "Bin"], "left")
+            .select("Feature", "Bin", lower.alias("Lower"), upper.alias("Upper"),
                     F.coalesce(F.col("Count"), F.lit(0)).cast("bigint").alias("Count")))
-    result = pieces[0]
-    for piece in pieces[1:]:
-        result = result.unionByName(piece)
-    return result
 
 
 def describe(df: DataFrame, columns: list[str], approximate: bool = False,
              accuracy: int = 10_000) -> DataFrame:
     """count, mean, sample std, min, quartiles and max per column, nulls skipped.
 
+    One aggregate over the table computes every column's statistics.
     Exact quartiles interpolate linearly at position p*(count-1).  With
     ``approximate`` the quartiles come from Greenwald-Khanna sketches that
     merge map-side, for tables too large to rank exactly; each is an
     observed value within count/accuracy ranks of the target.
     """
-    rows = []
-    for name in columns:
+    aggs = []
+    for i, name in enumerate(columns):
         value = F.col(name).cast("double")
-        if approximate:
-            q = F.percentile_approx(value, QUARTILES, accuracy)
-        else:
-            q = F.percentile(value, QUARTILES)
-        rows.append(df.agg(
-            F.lit(name).alias("Feature"),
-            F.count(value).cast("bigint").alias("count"),
-            F.avg(value).alias("mean"),
-            F.stddev_samp(value).alias("std"),
-            F.min(value).alias("min"),
-            q.alias("q"),
-            F.max(value).alias("max")))
-    result = rows[0]
-    for row in rows[1:]:
-        result = result.unionByName(row)
-    return result.select("Feature", "count", "mean", "std", "min",
-                         F.col("q")[0].cast("double").alias("p25"),
-                         F.col("q")[1].cast("double").alias("p50"),
-                         F.col("q")[2].cast("double").alias("p75"),
-                         "max")
+        q = F.percentile_approx(value, QUARTILES, accuracy) if approximate else F.percentile(value, QUARTILES)
+        aggs += [F.count(value).cast("bigint").alias(f"n{i}"), F.avg(value).alias(f"mean{i}"),
+                 F.stddev_samp(value).alias(f"std{i}"), F.min(value).alias(f"min{i}"),
+                 q.alias(f"q{i}"), F.max(value).alias(f"max{i}")]
+    stats = df.agg(*aggs)
+    rows = [F.struct(F.lit(name).alias("Feature"), F.col(f"n{i}").alias("count"), F.col(f"mean{i}").alias("mean"),
+                     F.col(f"std{i}").alias("std"), F.col(f"min{i}").alias("min"),
+                     F.col(f"q{i}")[0].cast("double").alias("p25"), F.col(f"q{i}")[1].cast("double").alias("p50"),
+                     F.col(f"q{i}")[2].cast("double").alias("p75"), F.col(f"max{i}").alias("max"))
+            for i, name in enumerate(columns)]
+    return stats.select(F.inline(F.array(*rows)))
 
 
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
