@@ -8,13 +8,78 @@ aggregate over the input.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 QUARTILES = [0.25, 0.5, 0.75]
 
 
+def exact_quantiles(df: DataFrame, group: str, value: str, probs=QUARTILES,
+                    accuracy: int = 10_000, attempts: int = 4) -> DataFrame:
+    """Exact linearly interpolated quantiles of ``value`` per ``group``: (group, q array).
+
+    The p-quantile interpolates between the sorted values at ranks
+    floor(p(n-1)) and the next one.  No task ever holds a whole group:
+
+    1. one aggregate gives each group's count and Greenwald-Khanna
+       sketch values just below and just above every target rank (the
+       sketch is mergeable, so this is a map-side partial aggregate);
+    2. every value is keyed by (group, quantile) and either counted as
+       "below the band" or kept with its exact value if it falls in the
+       band, then collapsed to (value, multiplicity) rows, so heavy ties
+       cost one row;
+    3. a running sum over each (group, quantile) band, a few thousand
+       rows at most, gives every band value its exact global ranks.
+
+    If a band misses a target rank (the sketch's error bound makes that
+    unexpected) the band is widened and the step repeated.
+    """
+    probs = [float(p) for p in probs]
+    base = df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).filter(F.col("v").isNotNull())
+    delta = 2.0 / accuracy
+    for _ in range(attempts):
+        edges = []
+        for p in probs:
+            edges += [max(0.0, p - delta), min(1.0, p + delta)]
+        stats = base.groupBy("g").agg(F.count(F.lit(1)).alias("n"),
+                                      F.percentile_approx("v", edges, accuracy).alias("edges"))
+        per_target = stats.select(
+            "g", "n",
+            F.posexplode(F.array(*[F.struct(F.col("edges")[2 * i].alias("lo"), F.col("edges")[2 * i + 1].alias("hi"),
+                                             F.lit(p).alias("p")) for i, p in enumerate(probs)])).alias("pi", "t"))
+        per_target = per_target.select("g", "n", "pi", "t.lo", "t.hi", "t.p")
+        keyed = (base.join(F.broadcast(per_target.select("g", "pi", "lo", "hi")), "g")
+                 .filter(F.col("v") <= F.col("hi"))
+                 .select("g", "pi", F.when(F.col("v") >= F.col("lo"), F.col("v")).alias("bv")))
+        band = keyed.groupBy("g", "pi", "bv").agg(F.count(F.lit(1)).alias("m"))
+        run = Window.partitionBy("g", "pi").orderBy(F.asc_nulls_first("bv")).rowsBetween(Window.unboundedPreceding, 0)
+        ranked = band.withColumn("end", F.sum("m").over(run)).withColumn("start", F.col("end") - F.col("m"))
+        pos = F.col("p") * (F.col("n") - 1)
+        k0 = F.floor(pos)
+        k1 = F.least(k0 + 1, F.col("n") - 1)
+        located = ranked.join(per_target.select("g", "pi", "n", "p"), ["g", "pi"])
+        hit0 = (F.col("start") <= k0) & (k0 < F.col("end"))
+        hit1 = (F.col("start") <= k1) & (k1 < F.col("end"))
+        picked = (located.groupBy("g", "pi")
+                  .agg(F.max(F.when(hit0, F.col("bv"))).alias("v0"), F.max(F.when(hit1, F.col("bv"))).alias("v1"),
+                       F.max(F.when(hit0 & F.col("bv").isNull(), F.lit(1))).alias("miss0"),
+                       F.max(F.when(hit1 & F.col("bv").isNull(), F.lit(1))).alias("miss1"),
+                       F.first(pos - k0).alias("frac"))
+                  .persist())
+        misses = picked.filter(F.col("miss0").isNotNull() | F.col("miss1").isNotNull()
+                               | F.col("v0").isNull() | F.col("v1").isNull()).limit(1).count()
+        if misses == 0:
+            q = F.col("v0") + F.col("frac") * (F.col("v1") - F.col("v0"))
+            result = (picked.groupBy("g")
+                      .agg(F.sort_array(F.collect_list(F.struct("pi", q.alias("q")))).alias("qs"))
+                      .select(F.col("g").alias(group), F.transform("qs", lambda e: e["q"]).alias("q")))
+            return result
+        picked.unpersist()
+        delta *= 8
+    raise RuntimeError("quantile band did not cover the target ranks")
+
+
 def _present(field: T.StructField) -> Column:
     c = F.col(field.name)
     if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
@@ -94,26 +159,26 @@ def describe(df: DataFrame, columns: list[str], approximate: bool = False,
              accuracy: int = 10_000) -> DataFrame:
     """count, mean, sample std, min, quartiles and max per column, nulls skipped.
 
-    One aggregate over the table computes every column's statistics.
-    Exact quartiles interpolate linearly at position p*(count-1).  With
-    ``approximate`` the quartiles come from Greenwald-Khanna sketches that
-    merge map-side, for tables too large to rank exactly; each is an
-    observed value within count/accuracy ranks of the target.
+    The columns are unpivoted to (Feature, value) so one grouped aggregate
+    gives every column's moments.  Exact quartiles interpolate linearly
+    at position p*(count-1) and come from ``exact_quantiles``, which never
+    gathers a column in one task.  With ``approximate`` the quartiles are
+    Greenwald-Khanna sketch values (each an observed value within
+    count/accuracy ranks of the target) and need no second pass.
     """
-    aggs = []
-    for i, name in enumerate(columns):
-        value = F.col(name).cast("double")
-        q = F.percentile_approx(value, QUARTILES, accuracy) if approximate else F.percentile(value, QUARTILES)
-        aggs += [F.count(value).cast("bigint").alias(f"n{i}"), F.avg(value).alias(f"mean{i}"),
-                 F.stddev_samp(value).alias(f"std{i}"), F.min(value).alias(f"min{i}"),
-                 q.alias(f"q{i}"), F.max(value).alias(f"max{i}")]
-    stats = df.agg(*aggs)
-    rows = [F.struct(F.lit(name).alias("Feature"), F.col(f"n{i}").alias("count"), F.col(f"mean{i}").alias("mean"),
-                     F.col(f"std{i}").alias("std"), F.col(f"min{i}").alias("min"),
-                     F.col(f"q{i}")[0].cast("double").alias("p25"), F.col(f"q{i}")[1].cast("double").alias("p50"),
-                     F.col(f"q{i}")[2].cast("double").alias("p75"), F.col(f"max{i}").alias("max"))
-            for i, name in enumerate(columns)]
-    return stats.select(F.inline(F.array(*rows)))
+    long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("Feature"), F.col(c).cast("double").alias("x"))
+                                        for c in columns])))
+    moments = long.groupBy("Feature").agg(
+        F.count("x").cast("bigint").alias("count"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"),
+        F.min("x").alias("min"), F.max("x").alias("max"),
+        *([F.percentile_approx("x", QUARTILES, accuracy).alias("q")] if approximate else []))
+    if not approximate:
+        moments = moments.join(exact_quantiles(long, "Feature", "x", QUARTILES, accuracy), "Feature", "left")
+    order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("Feature"))
+    return (moments.select("Feature", "count", "mean", "std", "min",
+                           F.col("q")[0].cast("double").alias("p25"), F.col("q")[1].cast("double").alias("p50"),
+                           F.col("q")[2].cast("double").alias("p75"), "max")
+            .orderBy(order))
 
 
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -152,14 +217,14 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
 def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     """Quartiles, 1.5-IQR whiskers and outlier count of ``value`` per ``group``.
 
-    Nulls are skipped; a group with no value gets no row.  The quartile
-    table has one row per group, so joining it back is a broadcast of a
-    table bounded by the number of groups.
+    Nulls are skipped; a group with no value gets no row.  Quartiles are
+    exact without gathering a group in one task (``exact_quantiles``);
+    the quartile table has one row per group, so joining it back is a
+    broadcast of a table bounded by the number of groups.
     """
     present = df.filter(F.col(value).isNotNull()).select(F.col(group).alias("g"), F.col(value).cast("double").alias("v"))
-    quartiles = (present.groupBy("g")
-                 .agg(F.count(F.lit(1)).cast("bigint").alias("N"),
-                      F.percentile(F.col("v"), QUARTILES).alias("q"))
+    counts = present.groupBy("g").agg(F.count(F.lit(1)).cast("bigint").alias("N"))
+    quartiles = (counts.join(exact_quantiles(present, "g", "v", QUARTILES), "g")
                  .select("g", "N",
                          F.col("q")[0].alias("Q1"), F.col("q")[1].alias("Median"), F.col("q")[2].alias("Q3")))
     fences = quartiles.select("g", (F.col("Q1") - 1.5 * (F.col("Q3") - F.col("Q1"))).alias("low_fence"),

@@ -190,3 +190,21 @@ def test_correlation_is_null_for_a_constant_column(spark):
     rows = {(r.X, r.Y): r.Correlation for r in profiling.correlation_matrix(df, ["a", "b"]).collect()}
     assert rows[("a", "a")] == 1.0 and rows[("b", "b")] is None and rows[("a", "b")] is None
     assert not any(isinstance(v, float) and math.isnan(v) for v in rows.values())
+
+
+def test_exact_quantiles_match_numpy_with_ties_and_coarse_sketch(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(9)
+    groups = {
+        "ties": rng.integers(0, 5, size=3000).astype(float),
+        "spread": rng.lognormal(3, 1.5, size=2500),
+        "single": np.array([42.0]),
+        "pair": np.array([1.0, 2.0]),
+    }
+    rows = [(g, float(v)) for g, vals in groups.items() for v in vals] + [("spread", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    got = {r.g: r.q for r in profiling.exact_quantiles(df, "g", "v", probs, accuracy=20).collect()}
+    for g, vals in groups.items():
+        assert got[g] == pytest.approx(list(np.quantile(vals, probs)), rel=1e-12, abs=1e-12)
