@@ -81,11 +81,12 @@ def test_ward_on_known_values(spark, finish_below):
     assert groups == [[0, 1], [2, 3], [4, 5], [6]]
 
 
-def test_ward_matches_sequential_ward(spark):
+@pytest.mark.parametrize("finish_below", [0, 40, 2048])
+def test_ward_matches_sequential_ward(spark, finish_below):
     rng = np.random.default_rng(7)
     x = np.concatenate([rng.normal(c, 0.6, size=(25, 3)) for c in (0.0, 4.0, 9.0)])
     expected_costs, expected_groups = _brute_ward(x, 4)
-    costs, groups = _ward_partition(spark, x, 4, finish_below=0)
+    costs, groups = _ward_partition(spark, x, 4, finish_below=finish_below)
     assert costs == pytest.approx(sorted(expected_costs), rel=1e-9, abs=1e-12)
     assert groups == expected_groups
 
