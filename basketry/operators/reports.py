@@ -278,3 +278,15 @@ def customer_table_shape(segments: DataFrame) -> DataFrame:
     return segments.agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
                         F.lit(len(segments.columns)).cast("int").alias("columns"),
                         F.count_distinct("CustomerID").cast("bigint").alias("customers"))
+
+
+def clv_by_segment(segments: DataFrame, label: str | None = None) -> DataFrame:
+    """Six-month value per segment: customers with a value, its total and mean, and the share of all value."""
+    chosen = select_segment_column(segments, label)
+    per = (segments.groupBy(F.col(chosen).cast("int").alias("Segment"))
+           .agg(F.count("CLV_6m").cast("bigint").alias("CustomersWithCLV"),
+                F.coalesce(F.sum("CLV_6m"), F.lit(0.0)).alias("TotalCLV"),
+                F.avg("CLV_6m").alias("AvgCLV")))
+    total = segments.select(F.sum("CLV_6m")).scalar()
+    return (per.withColumn("CLVShare", F.when(total > 0, F.col("TotalCLV") / total).otherwise(F.lit(0.0)))
+            .orderBy("Segment"))

@@ -118,6 +118,11 @@ def rfm_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.equal_width_histograms(_segments(spark, tables_dir), RFM_COLUMNS, 40)
 
 
+def clv_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total and mean six-month value per k-means segment with its share of all value."""
+    return reports.clv_by_segment(_segments(spark, tables_dir))
+
+
 def clv_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = _segments(spark, tables_dir)
     chosen = reports.select_segment_column(labels)
@@ -292,3 +297,12 @@ SELECT round_even(min(CLV_6m), 2) AS MinCLV, round_even(max(CLV_6m), 2) AS MaxCL
        CAST(min(Frequency) AS BIGINT) AS MinFrequency, CAST(max(Frequency) AS BIGINT) AS MaxFrequency
 FROM customer_segments
 """
+
+
+CLV_BY_SEGMENT_SQL = """
+SELECT Cluster_KMeans AS Segment, CAST(count(CLV_6m) AS BIGINT) AS CustomersWithCLV,
+       coalesce(sum(CLV_6m), 0.0) AS TotalCLV, avg(CLV_6m) AS AvgCLV,
+       CASE WHEN (SELECT sum(CLV_6m) FROM customer_segments) > 0
+            THEN coalesce(sum(CLV_6m), 0.0) / (SELECT sum(CLV_6m) FROM customer_segments) ELSE 0.0 END AS CLVShare
+FROM customer_segments GROUP BY Cluster_KMeans ORDER BY Segment
+"""
