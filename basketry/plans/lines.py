@@ -157,7 +157,7 @@ def retention_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect, view ``invoice_lines``)
+# The same results in SQL (DuckDB dialect, view ``invoice_lines``), used by the tests
 # --------------------------------------------------------------------------
 
 # Leading/trailing white space of any Unicode kind, in RE2 syntax.

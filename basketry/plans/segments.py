@@ -130,7 +130,7 @@ def clv_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect, view ``customer_segments``)
+# The same results in SQL (DuckDB dialect, view ``customer_segments``), used by the tests
 # --------------------------------------------------------------------------
 
 SELECT_SEGMENT_COLUMN_SQL = "SELECT CustomerID, Cluster_KMeans AS Segment FROM customer_segments"
