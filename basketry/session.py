@@ -55,16 +55,38 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return configured
 
 
+_WRITTEN: dict[int, str] = {}
+
+
 def cut_lineage(df, spark: SparkSession | None = None):
     """Write ``df`` as a Parquet table under the shared checkpoint folder and read it back.
 
     Used inside loops: the returned DataFrame's plan is a plain file scan,
     so plans and their size estimates do not grow with the number of
     rounds, and a lost executor re-reads shared storage instead of
-    recomputing earlier rounds.
+    recomputing earlier rounds.  The folder is remembered so the caller
+    can ``release`` it once nothing reads it any more.
     """
     spark = spark or df.sparkSession
     base = checkpoint_dir(spark).rstrip("/")
     path = f"{base}/basketry-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    _WRITTEN[id(table)] = path
+    return table
+
+
+def release(*tables) -> None:
+    """Delete the checkpoint folders that ``cut_lineage`` wrote for these tables in this run.
+
+    Tables that did not come from ``cut_lineage`` are left alone, so a
+    path given by a caller or found in the data is never removed.
+    """
+    for table in tables:
+        path = _WRITTEN.pop(id(table), None) if table is not None else None
+        if path is None:
+            continue
+        spark = table.sparkSession
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)

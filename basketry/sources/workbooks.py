@@ -139,6 +139,21 @@ _CONVERT = {
 }
 
 
+def _column_number(letters: str) -> int:
+    number = 0
+    for ch in letters:
+        number = number * 26 + (ord(ch) - 64)
+    return number
+
+
+def _column_letters(number: int) -> str:
+    letters = ""
+    while number:
+        number, rest = divmod(number - 1, 26)
+        letters = chr(65 + rest) + letters
+    return letters
+
+
 def decode_workbook(path: str, content: bytes) -> list[tuple]:
     """All lines of one workbook's first sheet, or raises if the file cannot be read."""
     book = zipfile.ZipFile(io.BytesIO(content))
@@ -146,16 +161,19 @@ def decode_workbook(path: str, content: bytes) -> list[tuple]:
     strings = _shared_strings(book, shared_part)
     header: dict[str, str] = {}
     lines = []
+    number = 0
     with book.open(sheet_part) as stream:
         for _, element in ElementTree.iterparse(stream):
             if element.tag != f"{_MAIN}row":
                 continue
-            number = int(element.get("r"))
+            # Rows and cells may omit their reference; they then follow the previous one.
+            number = int(element.get("r")) if element.get("r") else number + 1
             values = {}
+            position = 0
             for cell in element.iter(f"{_MAIN}c"):
                 match = _CELL_REF.match(cell.get("r", ""))
-                if match:
-                    values[match.group(1)] = _cell_value(cell, strings)
+                position = _column_number(match.group(1)) if match else position + 1
+                values[_column_letters(position)] = _cell_value(cell, strings)
             if number == 1:
                 header = {col: str(name) for col, name in values.items() if name is not None}
             else:
