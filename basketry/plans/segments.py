@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import profiling, reports
-from basketry.schemas import SHARE_COLUMNS
+from basketry.schemas import CLUSTER_FEATURES, SHARE_COLUMNS
 from basketry.sources.tables import read_customer_segments
 
 # The dashboard filter settings used by the filtered-view job.
@@ -26,6 +26,21 @@ def _segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_customer_segments(spark, tables_dir)
 
 
+def drop_incomplete_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segment rows whose recency, frequency and spend are all present (clustering needs all three)."""
+    return _segments(spark, tables_dir).na.drop(subset=RFM_COLUMNS)
+
+
+def fill_missing_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segment rows with a missing home flag or category share read as 0; country and CLV stay null."""
+    return _segments(spark, tables_dir).na.fill(0, subset=["IsUK"]).na.fill(0.0, subset=list(SHARE_COLUMNS))
+
+
+def select_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CustomerID and the nine clustering inputs, in order; lifetime value is not one of them."""
+    return _segments(spark, tables_dir).select("CustomerID", *CLUSTER_FEATURES)
+
+
 def select_segment_column(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CustomerID and the default segment labels (k-means)."""
     return reports.segment_labels(_segments(spark, tables_dir))
@@ -306,3 +321,23 @@ SELECT Cluster_KMeans AS Segment, CAST(count(CLV_6m) AS BIGINT) AS CustomersWith
             THEN coalesce(sum(CLV_6m), 0.0) / (SELECT sum(CLV_6m) FROM customer_segments) ELSE 0.0 END AS CLVShare
 FROM customer_segments GROUP BY Cluster_KMeans ORDER BY Segment
 """
+
+
+DROP_INCOMPLETE_RFM_SQL = """
+SELECT * FROM customer_segments WHERE Recency IS NOT NULL AND Frequency IS NOT NULL AND Monetary IS NOT NULL
+"""
+
+FILL_MISSING_FEATURES_SQL = """
+SELECT CustomerID, Recency, Frequency, Monetary,
+       coalesce(CatShare_Bags, 0.0) AS CatShare_Bags, coalesce(CatShare_HomeDecor, 0.0) AS CatShare_HomeDecor,
+       coalesce(CatShare_Kitchen, 0.0) AS CatShare_Kitchen, coalesce(CatShare_Other, 0.0) AS CatShare_Other,
+       coalesce(CatShare_Toys, 0.0) AS CatShare_Toys, PrimaryCountry, coalesce(IsUK, 0) AS IsUK, CLV_6m,
+       Cluster_KMeans, Cluster_Hierarchical, Cluster_GMM
+FROM customer_segments
+"""
+
+SELECT_FEATURES_SQL = """
+SELECT CustomerID, Recency, Frequency, Monetary, IsUK, CatShare_Bags, CatShare_HomeDecor, CatShare_Kitchen,
+       CatShare_Other, CatShare_Toys
+FROM customer_segments
+"""
