@@ -81,11 +81,28 @@ def category_of(description, rules=CATEGORY_RULES, fallback: str = FALLBACK_CATE
     return F.coalesce(expr.otherwise(F.lit(fallback)), F.lit(fallback))
 
 
+def _micros_of_day(ts: Column) -> Column:
+    seconds = F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)
+    return ((F.hour(ts) * 3600 + F.minute(ts) * 60).cast("bigint") * F.lit(1_000_000)
+            + seconds.cast("bigint"))
+
+
+def micros_between(start, end) -> Column:
+    """Microseconds from ``start`` to ``end`` for timestamps without zone.
+
+    Built from the calendar-date difference and the time-of-day fields,
+    so no session time zone (and no daylight-saving shift) enters.
+    """
+    start, end = _col(start), _col(end)
+    days = F.datediff(F.to_date(end), F.to_date(start)).cast("bigint")
+    return days * F.lit(MICROS_PER_DAY) + _micros_of_day(end) - _micros_of_day(start)
+
+
 def whole_days_between(start, end) -> Column:
     """Whole 24-hour periods from ``start`` to ``end``, rounded down.
 
     42 hours give 1 and -42 hours give -2 (floor, not truncation), unlike
     ``datediff`` which counts calendar-date boundaries.
     """
-    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    micros = micros_between(start, end)
     return F.floor(micros / F.lit(MICROS_PER_DAY)).cast("bigint")

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.functions.columns import category_of, whole_days_between
+from basketry.functions.columns import category_of, micros_between, whole_days_between
 from basketry.schemas import CATEGORIES, HOME_COUNTRY, SHARE_COLUMNS
 
 
@@ -211,7 +211,7 @@ def time_to_second_order(clean: DataFrame) -> DataFrame:
             .select("CustomerID",
                     F.col("first_key.order_at").alias("first_order_at"),
                     "second_order_at",
-                    (F.timestamp_diff("MICROSECOND", F.col("first_key.order_at"), F.col("second_order_at"))
+                    (micros_between(F.col("first_key.order_at"), F.col("second_order_at"))
                      / F.lit(86_400_000_000.0)).alias("days_between")))
 
 

@@ -208,3 +208,18 @@ def test_exact_quantiles_match_numpy_with_ties_and_coarse_sketch(spark):
     got = {r.g: r.q for r in profiling.exact_quantiles(df, "g", "v", probs, accuracy=20).collect()}
     for g, vals in groups.items():
         assert got[g] == pytest.approx(list(np.quantile(vals, probs)), rel=1e-12, abs=1e-12)
+
+
+def test_day_arithmetic_ignores_the_session_time_zone(spark, data_root):
+    import os
+    from basketry.plans import lines
+
+    tables_dir = os.path.join(data_root, "sf0.01")
+    utc = sorted(lines.rfm(spark, tables_dir).collect())
+    gaps_utc = sorted(lines.time_to_second_order(spark, tables_dir).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert sorted(lines.rfm(spark, tables_dir).collect()) == utc
+        assert sorted(lines.time_to_second_order(spark, tables_dir).collect()) == gaps_utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
