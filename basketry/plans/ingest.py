@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.session import checkpoint_dir, cut_lineage
+from basketry.session import checkpoint_dir, cut_lineage, release
 from basketry.sources import workbooks
 from basketry.sources.tables import read_invoice_workbooks
 
@@ -20,6 +20,7 @@ def ingest(spark: SparkSession, uploads: DataFrame, output_dir: str) -> DataFram
     decoded = cut_lineage(workbooks.decode_workbooks(uploads), spark)
     workbooks.decoded_lines(decoded).write.mode("overwrite").parquet(f"{output_dir}/lines")
     workbooks.unreadable_files(decoded).write.mode("overwrite").parquet(f"{output_dir}/unreadable")
+    release(decoded)
     return spark.read.parquet(f"{output_dir}/lines")
 
 
