@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import category_of, micros_between, whole_days_between
-from basketry.schemas import CATEGORIES, HOME_COUNTRY, SHARE_COLUMNS
+from basketry.schemas import CATEGORIES, HOME_COUNTRY
 
 
 def one_day():
