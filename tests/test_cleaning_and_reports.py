@@ -223,3 +223,18 @@ def test_day_arithmetic_ignores_the_session_time_zone(spark, data_root):
         assert sorted(lines.time_to_second_order(spark, tables_dir).collect()) == gaps_utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_segment_personas_follow_the_profile_ranks(spark):
+    from basketry.plans.pipeline import business_labels
+
+    # Made-up segments: 0 recent/frequent/high spend, 1 frequent but lapsed,
+    # 2 high value but lapsed, 3 recent newcomers.
+    profile = {0: (5, 20, 900.0, 500.0), 1: (200, 15, 300.0, 50.0), 2: (150, 2, 2000.0, 800.0), 3: (10, 1, 40.0, 20.0)}
+    rows = []
+    for seg, (rec, freq, mon, clv) in profile.items():
+        for i in range(3):
+            rows.append((f"{seg}-{i}", rec, freq, mon, 0.2, 0.2, 0.2, 0.2, 0.2, "France", 0, clv, seg, seg, seg))
+    df = spark.createDataFrame(rows, SEGMENT_SCHEMA)
+    personas = {r.Segment: r.Persona for r in business_labels(df).collect()}
+    assert personas == {0: "Champions", 1: "Loyal Customers", 2: "At-Risk High Value", 3: "New or Promising"}
