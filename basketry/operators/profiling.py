@@ -49,7 +49,7 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs=QUARTILES,
             F.posexplode(F.array(*[F.struct(F.col("edges")[2 * i].alias("lo"), F.col("edges")[2 * i + 1].alias("hi"),
                                              F.lit(p).alias("p")) for i, p in enumerate(probs)])).alias("pi", "t"))
         per_target = per_target.select("g", "n", "pi", "t.lo", "t.hi", "t.p")
-        keyed = (base.join(F.broadcast(per_target.select("g", "pi", "lo", "hi")), "g")
+        keyed = (base.join(per_target.select("g", "pi", "lo", "hi"), "g")
                  .filter(F.col("v") <= F.col("hi"))
                  .select("g", "pi", F.when(F.col("v") >= F.col("lo"), F.col("v")).alias("bv")))
         band = keyed.groupBy("g", "pi", "bv").agg(F.count(F.lit(1)).alias("m"))
@@ -219,8 +219,9 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
 
     Nulls are skipped; a group with no value gets no row.  Quartiles are
     exact without gathering a group in one task (``exact_quantiles``);
-    the quartile table has one row per group, so joining it back is a
-    broadcast of a table bounded by the number of groups.
+    the quartile table has one row per group, and adaptive execution
+    broadcasts it when it measures it small (few groups), otherwise the
+    join shuffles by group.
     """
     present = df.filter(F.col(value).isNotNull()).select(F.col(group).alias("g"), F.col(value).cast("double").alias("v"))
     counts = present.groupBy("g").agg(F.count(F.lit(1)).cast("bigint").alias("N"))
@@ -229,7 +230,7 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
                          F.col("q")[0].alias("Q1"), F.col("q")[1].alias("Median"), F.col("q")[2].alias("Q3")))
     fences = quartiles.select("g", (F.col("Q1") - 1.5 * (F.col("Q3") - F.col("Q1"))).alias("low_fence"),
                               (F.col("Q3") + 1.5 * (F.col("Q3") - F.col("Q1"))).alias("high_fence"))
-    whiskers = (present.join(F.broadcast(fences), "g")
+    whiskers = (present.join(fences, "g")
                 .groupBy("g")
                 .agg(F.min(F.when(F.col("v") >= F.col("low_fence"), F.col("v"))).alias("WhiskerLow"),
                      F.max(F.when(F.col("v") <= F.col("high_fence"), F.col("v"))).alias("WhiskerHigh"),
