@@ -303,3 +303,13 @@ def test_segment_validation_rejects_repeated_ids(spark):
         segment_export.validate_segments(df)
     with pytest.raises(segment_export.SegmentTableError):
         segment_export.validate_segments(df.drop("Cluster_KMeans", "Cluster_Hierarchical", "Cluster_GMM"))
+
+
+def test_hash_sample_is_exact_in_size_and_repeatable(spark):
+    x = np.random.default_rng(1).normal(size=(500, 2))
+    pts = _points(spark, x)
+    first = [r.CustomerID for r in C.hash_sample(pts, 120).collect()]
+    again = [r.CustomerID for r in C.hash_sample(pts.repartition(7), 120).collect()]
+    assert len(first) == 120 and len(set(first)) == 120
+    assert sorted(first) == sorted(again)
+    assert C.hash_sample(pts, 1000).count() == 500
