@@ -35,27 +35,21 @@ def build_session(master: str | None = None, app_name: str = "basketry",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for intermediate tables.
 
-    Iterative jobs cut their lineage there.  The folder must be on storage
-    every executor can reach, so the library never invents one: a session
-    without the setting is an error.
+    It is the folder named by ``spark.checkpoint.dir``.  A session without
+    that setting uses a folder inside its warehouse, which every executor
+    can reach as well.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an object-store or HDFS path) before running "
-            "iterative jobs")
-    sc.setCheckpointDir(configured)
-    return configured
-
-
-_WRITTEN: dict[int, str] = {}
+    folder = sc.getConf().get("spark.checkpoint.dir", None)
+    if not folder:
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_intermediate"
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir()
 
 
 def cut_lineage(df, spark: SparkSession | None = None):
@@ -64,15 +58,15 @@ def cut_lineage(df, spark: SparkSession | None = None):
     Used inside loops: the returned DataFrame's plan is a plain file scan,
     so plans and their size estimates do not grow with the number of
     rounds, and a lost executor re-reads shared storage instead of
-    recomputing earlier rounds.  The folder is remembered so the caller
-    can ``release`` it once nothing reads it any more.
+    recomputing earlier rounds.  The returned object remembers its folder,
+    so the caller can ``release`` it once nothing reads it any more.
     """
     spark = spark or df.sparkSession
     base = checkpoint_dir(spark).rstrip("/")
     path = f"{base}/basketry-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     table = spark.read.parquet(path)
-    _WRITTEN[id(table)] = path
+    table._written_to = path
     return table
 
 
@@ -83,7 +77,7 @@ def release(*tables) -> None:
     path given by a caller or found in the data is never removed.
     """
     for table in tables:
-        path = _WRITTEN.pop(id(table), None) if table is not None else None
+        path = vars(table).pop("_written_to", None) if table is not None else None
         if path is None:
             continue
         spark = table.sparkSession
