@@ -99,8 +99,9 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     earlier = Window.partitionBy("length").orderBy("rank_group").rowsBetween(Window.unboundedPreceding, -1)
     bases = counts.select("length", "rank_group", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("ranks_before"))
     order = Window.partitionBy("length", "rank_group").orderBy("doc_id", "piece")
+    # The bases grow with the groups and compress well on disk, so their file size must not make Spark broadcast them.
     ranked = (grouped.withColumn("rank_in_group", F.row_number().over(order) - 1)
-              .join(bases, ["length", "rank_group"]).withColumn("rank", F.col("ranks_before") + F.col("rank_in_group")))
+              .join(bases.hint("merge"), ["length", "rank_group"]).withColumn("rank", F.col("ranks_before") + F.col("rank_in_group")))
     # The plan is bounded by the number of different lengths, not by the corpus.
     slot = (F.col("length") == F.col("slot_length")) & (F.col("rank") >= F.col("first_rank")) & (F.col("rank") < F.col("last_rank"))
     return (ranked.join(F.broadcast(plan), slot)
