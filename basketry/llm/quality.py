@@ -169,6 +169,25 @@ def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
     return _inputs(docs).mapInArrow(score, "doc_id long, score double")
 
 
+def accept_documents(docs: DataFrame, model: FactorisationMachine, least_score: float = ACCEPT_SCORE) -> DataFrame:
+    """The rows of ``docs`` that score at least ``least_score``, unchanged.
+
+    Rows are filtered where they are read, so no text is shuffled.
+    """
+    columns = docs.columns
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        buckets = _WordBuckets()
+        for batch in batches:
+            stored = batch.column(columns.index("n_chars")).to_pylist() if "n_chars" in columns else [None] * batch.num_rows
+            texts = batch.column(columns.index("text")).cast(pa.binary())
+            good = [model.score(*_features(text.as_py() or b"", chars, buckets)) >= least_score
+                    for text, chars in zip(texts, stored, strict=True)]
+            yield batch.filter(pa.array(good, pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, learned from the labels that are not held out."""
     docs = read_table(spark, tables_dir, "documents")

@@ -76,6 +76,10 @@ def test_quality_on_held_out_rows(spark):
     labels = spark.createDataFrame([(k, int(k < 400)) for k in range(550)] + [(9000, None), (77777, 1)], "doc_id long, quality int")
     scored = (quality.score_quality(docs, quality.fit_quality_model(docs, labels)).where(quality.held_out() & (F.col("doc_id") < 9000)).collect())
     assert sum((r.score >= 0.5) == (r.doc_id < 400) for r in scored) / len(scored) > 0.97
+    model = quality.fit_quality_model(docs, labels)
+    accepted = {r.doc_id for r in quality.score_quality(docs, model).where("score >= 0.3").collect()}
+    kept = quality.accept_documents(docs, model)
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == accepted
     unlabelled = quality.fit_quality_model(docs, labels.limit(0))
     assert all(0 <= r.score <= 1 for r in quality.score_quality(docs, unlabelled).collect())
     assert quality.score_quality(docs.limit(0), unlabelled).collect() == []
