@@ -17,9 +17,7 @@ from basketry.session import cut_lineage
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    model = quality.fit_quality_model(docs, read_table(spark, tables_dir, "labels"))
-    rejected = quality.score_quality(docs, model).where(F.col("score") < quality.ACCEPT_SCORE)
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return quality.accept_documents(docs, quality.fit_quality_model(docs, read_table(spark, tables_dir, "labels")))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
