@@ -161,7 +161,7 @@ def cleaning_report(lines: DataFrame) -> DataFrame:
     counts = cleaning_counts(lines)
     valid = F.col("reason").isNull()
     return counts.agg(
-        F.sum("copies").cast("bigint").alias("raw_rows"),
+        F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("raw_rows"),
         F.coalesce(F.sum(F.when(F.col("reason") == REASON_MISSING_CUSTOMER, F.col("copies"))),
                    F.lit(0)).cast("bigint").alias("missing_customer"),
         F.coalesce(F.sum(F.when(F.col("reason") == REASON_NON_POSITIVE, F.col("copies"))),
@@ -178,7 +178,7 @@ def dataset_overview(lines: DataFrame) -> DataFrame:
     counts = cleaning_counts(lines)
     valid = F.col("reason").isNull()
     return counts.agg(
-        F.sum("copies").cast("bigint").alias("raw_rows"),
+        F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("raw_rows"),
         F.count(F.when(valid, F.lit(1))).cast("bigint").alias("clean_rows"),
         F.count_distinct(F.when(valid, F.col("CustomerID"))).cast("bigint").alias("customers"),
         F.min(F.when(valid, F.col("InvoiceDate"))).alias("first_invoice_at"),

@@ -197,22 +197,16 @@ def time_to_second_order(clean: DataFrame) -> DataFrame:
     """First and second order time per customer and the gap in fractional days.
 
     The second order is the next one in (time, invoice) order, so two
-    orders at the same instant give a gap of 0.  Finding it joins each
-    order to its customer's first order; that join is the only step that
-    sees every order of a customer, and adaptive execution splits a
-    skewed customer across tasks.
+    orders at the same instant give a gap of 0.  Each task keeps at most
+    two orders per customer before the shuffle, however many there are.
     """
-    orders = order_times(clean).withColumn("key", F.struct("order_at", "InvoiceNo"))
-    first = orders.groupBy("CustomerID").agg(F.min("key").alias("first_key"))
-    later = (orders.join(first, "CustomerID")
-             .filter(F.col("key") > F.col("first_key"))
-             .groupBy("CustomerID").agg(F.min("order_at").alias("second_order_at")))
-    return (first.join(later, "CustomerID", "left")
-            .select("CustomerID",
-                    F.col("first_key.order_at").alias("first_order_at"),
-                    "second_order_at",
-                    (micros_between(F.col("first_key.order_at"), F.col("second_order_at"))
-                     / F.lit(86_400_000_000.0)).alias("days_between")))
+    place = F.row_number().over(Window.partitionBy("CustomerID").orderBy("order_at", "InvoiceNo"))
+    return (order_times(clean).withColumn("place", place).filter(F.col("place") <= 2)
+            .groupBy("CustomerID")
+            .agg(F.min("order_at").alias("first_order_at"),
+                 F.max(F.when(F.col("place") == 2, F.col("order_at"))).alias("second_order_at"))
+            .withColumn("days_between", micros_between(F.col("first_order_at"), F.col("second_order_at"))
+                        / F.lit(86_400_000_000.0)))
 
 
 def retention_rates(clean: DataFrame, windows=(90, 180), observation_end=None) -> DataFrame:
@@ -220,23 +214,92 @@ def retention_rates(clean: DataFrame, windows=(90, 180), observation_end=None) -
 
     eligible: first order at least ``window`` days before the observation
     end.  retained: an order strictly after the first and at most
-    ``window`` days after it.
+    ``window`` days after it.  Only the two earliest order times of a
+    customer matter, so no more are shuffled.  Every window has a row,
+    also without customers.
     """
-    orders = order_times(clean)
     if observation_end is None:
         observation_end = clean.select(F.max("InvoiceDate")).scalar()
-    first = orders.groupBy("CustomerID").agg(F.min("order_at").alias("first_order_at"))
-    next_order = (orders.join(first, "CustomerID")
-                  .filter(F.col("order_at") > F.col("first_order_at"))
-                  .groupBy("CustomerID").agg(F.min("order_at").alias("next_order_at")))
-    per_customer = first.join(next_order, "CustomerID", "left")
-    window_days = F.explode(F.array(*[F.lit(int(w)) for w in windows])).alias("window_days")
-    span = F.make_dt_interval(F.col("window_days"))
-    expanded = per_customer.select("first_order_at", "next_order_at", window_days)
-    eligible = F.col("first_order_at") <= observation_end - span
-    retained = eligible & (F.col("next_order_at") <= F.col("first_order_at") + span)
-    return (expanded.groupBy("window_days")
-            .agg(F.count(F.when(eligible, F.lit(1))).cast("bigint").alias("eligible"),
-                 F.count(F.when(retained, F.lit(1))).cast("bigint").alias("retained"))
-            .withColumn("rate", F.try_divide(F.col("retained").cast("double"), F.col("eligible")))
-            .select(F.col("window_days").cast("int"), "eligible", "retained", "rate"))
+    times = order_times(clean).select("CustomerID", "order_at").distinct()
+    place = F.row_number().over(Window.partitionBy("CustomerID").orderBy("order_at"))
+    per_customer = (times.withColumn("place", place).filter(F.col("place") <= 2)
+                    .groupBy("CustomerID")
+                    .agg(F.min("order_at").alias("first_order_at"),
+                         F.max(F.when(F.col("place") == 2, F.col("order_at"))).alias("next_order_at")))
+    counts = []
+    for days in windows:
+        span = F.make_dt_interval(F.lit(int(days)))
+        eligible = F.col("first_order_at") <= observation_end - span
+        retained = eligible & (F.col("next_order_at") <= F.col("first_order_at") + span)
+        counts.append(F.struct(F.lit(int(days)).alias("window_days"),
+                               F.count(F.when(eligible, F.lit(1))).cast("bigint").alias("eligible"),
+                               F.count(F.when(retained, F.lit(1))).cast("bigint").alias("retained")))
+    return (per_customer.agg(F.array(*counts).alias("windows")).select(F.inline("windows"))
+            .withColumn("rate", F.try_divide(F.col("retained").cast("double"), F.col("eligible"))))
+
+
+def _month(time: Column) -> Column:
+    return F.trunc(time, "month")
+
+
+def _months(first: Column, last: Column) -> Column:
+    """One row per calendar month from ``first`` to ``last``; none if ``last`` is earlier."""
+    return F.explode(F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
+
+
+def cohort_retention(clean: DataFrame) -> DataFrame:
+    """Customers by the month of their first order, and the share who order in each later month.
+
+    Every cohort has a row for each month up to the latest one, also for
+    months without orders.
+    """
+    active = clean.select("CustomerID", _month(F.col("InvoiceDate")).alias("order_month")).distinct()
+    cohort = F.min("order_month").over(Window.partitionBy("CustomerID"))
+    ordered = (active.withColumn("cohort_month", cohort)
+               .groupBy("cohort_month", "order_month").agg(F.count(F.lit(1)).alias("ordered")))
+    latest = clean.select(_month(F.max("InvoiceDate"))).scalar()
+    cohorts = (ordered.filter(F.col("cohort_month") == F.col("order_month"))
+               .select("cohort_month", F.col("ordered").alias("customers"), _months(F.col("cohort_month"), latest).alias("order_month")))
+    return (cohorts.join(ordered, ["cohort_month", "order_month"], "left")
+            .select("cohort_month", "order_month",
+                    F.months_between("order_month", "cohort_month").cast("int").alias("months_since"),
+                    "customers", F.coalesce("ordered", F.lit(0)).alias("ordered"),
+                    (F.coalesce("ordered", F.lit(0)) / F.col("customers")).alias("rate")))
+
+
+def category_trends(clean: DataFrame) -> DataFrame:
+    """Revenue per month and category, and each category's share of its month; empty months and categories have 0."""
+    revenue = (with_category(clean).groupBy(_month(F.col("InvoiceDate")).alias("month"), "Category")
+               .agg(F.sum("TotalPrice").alias("Revenue")))
+    grid = (clean.agg(_month(F.min("InvoiceDate")).alias("first"), _month(F.max("InvoiceDate")).alias("last"))
+            .select(_months(F.col("first"), F.col("last")).alias("month"))
+            .select("month", F.explode(F.array(*[F.lit(c) for c in CATEGORIES])).alias("Category")))
+    total = F.sum("Revenue").over(Window.partitionBy("month"))
+    return (grid.join(revenue, ["month", "Category"], "left")
+            .select("month", "Category", F.coalesce("Revenue", F.lit(0.0)).alias("Revenue"))
+            .withColumn("Share", F.coalesce(F.try_divide(F.col("Revenue"), total), F.lit(0.0))))
+
+
+def reactivation_rates(clean: DataFrame, quiet_days: int = 90) -> DataFrame:
+    """Per month: customers who had been quiet for ``quiet_days`` at its start, and those of them who came back.
+
+    A customer is dormant from the first month that starts at least that
+    long after a purchase up to and including the month of the next one.
+    """
+    per_month = (clean.groupBy("CustomerID", _month(F.col("InvoiceDate")).alias("bought"))
+                 .agg(F.max("InvoiceDate").alias("latest"), F.sum("TotalPrice").alias("spent")))
+    in_time = Window.partitionBy("CustomerID").orderBy("bought")
+    last_month = clean.select(_month(F.max("InvoiceDate"))).scalar()
+    gaps = per_month.select("latest", F.add_months("bought", 1).alias("after"),
+                            F.lead("bought").over(in_time).alias("back"), F.lead("spent").over(in_time).alias("spent"))
+    quiet = (gaps.select("latest", "back", "spent", _months(F.col("after"), F.coalesce("back", last_month)).alias("month"))
+             .filter(F.col("latest") + F.make_dt_interval(F.lit(quiet_days)) <= F.col("month").cast("timestamp_ntz"))
+             .groupBy("month")
+             .agg(F.count(F.lit(1)).alias("dormant"), F.count_if(F.col("back") == F.col("month")).alias("reactivated"),
+                  F.sum(F.when(F.col("back") == F.col("month"), F.col("spent"))).alias("revenue")))
+    months = (clean.agg(F.add_months(_month(F.min("InvoiceDate")), 1).alias("first"), _month(F.max("InvoiceDate")).alias("last"))
+              .select(_months(F.col("first"), F.col("last")).alias("month")))
+    return (months.join(quiet, "month", "left")
+            .select("month", F.coalesce("dormant", F.lit(0)).alias("dormant"), F.coalesce("reactivated", F.lit(0)).alias("reactivated"),
+                    F.try_divide(F.col("reactivated").cast("double"), F.col("dormant")).alias("rate"),
+                    F.coalesce("revenue", F.lit(0.0)).alias("revenue")))

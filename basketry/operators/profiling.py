@@ -113,17 +113,18 @@ def _bin_index(value: Column, lo: Column, width: Column, bins: int) -> Column:
             .otherwise(guess))
 
 
-def equal_width_histograms(df: DataFrame, columns: list[str], bins: int) -> DataFrame:
+def equal_width_histograms(df: DataFrame, columns: list[str], bins: int, bounds_from: DataFrame | None = None) -> DataFrame:
     """``bins`` equal-width counts per column over its non-null values.
 
     lo and hi are the column's minimum and maximum, widened by 0.5 on both
     sides when equal.  Every bin appears, empty ones with count 0.  All
     columns are binned in one pass: each row emits one (feature, bin)
     pair per column and a single grouped count follows.  The bounds (two
-    numbers per column) come from one aggregate read back to the driver.
+    numbers per column) come from one aggregate read back to the driver,
+    over ``bounds_from`` if another table has the same extremes for less work.
     """
     spark = df.sparkSession
-    stats = df.agg(*[F.min(F.col(c).cast("double")).alias(f"lo{i}") for i, c in enumerate(columns)],
+    stats = (df if bounds_from is None else bounds_from).agg(*[F.min(F.col(c).cast("double")).alias(f"lo{i}") for i, c in enumerate(columns)],
                    *[F.max(F.col(c).cast("double")).alias(f"hi{i}") for i, c in enumerate(columns)]).first()
     bounds = {}
     for i, name in enumerate(columns):

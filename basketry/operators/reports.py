@@ -11,12 +11,14 @@ aggregated values only.
 from __future__ import annotations
 
 from decimal import ROUND_HALF_EVEN, Decimal
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketry.operators.profiling import box_stats
 from basketry.schemas import SHARE_COLUMNS
 
 KMEANS_LABEL = "Cluster_KMeans"
@@ -290,3 +292,27 @@ def clv_by_segment(segments: DataFrame, label: str | None = None) -> DataFrame:
     total = segments.select(F.sum("CLV_6m")).scalar()
     return (per.withColumn("CLVShare", F.when(total > 0, F.col("TotalCLV") / total).otherwise(F.lit(0.0)))
             .orderBy("Segment"))
+
+
+def dashboard_reports(view: DataFrame, label: str | None = None, countries: int = 15) -> DataFrame:
+    """Every figure of the dashboard over one filtered view, as (Report, Item, Measure, Value).
+
+    ``view`` is a segment table after any filters.  Item names the segment
+    or country that a figure belongs to and is empty for figures of the
+    whole view.  An empty view has headline figures only.
+    """
+    chosen = select_segment_column(view, label)
+    summary = segment_summary(view, label)
+    boxes = box_stats(view.withColumn("Segment", F.col(chosen).cast("int")), "Segment", "CLV_6m")
+
+    def long(report: str, table: DataFrame, item: Column, measures: list[str]) -> DataFrame:
+        figures = F.array(*[F.struct(F.lit(m).alias("Measure"), F.col(m).cast("double").alias("Value")) for m in measures])
+        return table.select(F.lit(report).alias("Report"), item.cast("string").alias("Item"), F.inline(figures))
+
+    headline, findings = kpis(view), segment_insights(view, label)
+    parts = [long("kpis", headline, F.lit(""), headline.columns),
+             long("findings", findings, F.lit(""), findings.columns),
+             long("segment_summary", summary, F.col("Segment"), summary.columns[1:]),
+             long("clv_boxes", boxes, F.col("Segment"), boxes.columns[1:]),
+             long("country_revenue", top_countries_by_revenue(view, countries), F.col("PrimaryCountry"), ["Revenue"])]
+    return reduce(DataFrame.unionByName, parts)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import cleaning, features, profiling
+from basketry.session import cut_lineage
 from basketry.sources.tables import read_invoice_lines
 
 
@@ -71,8 +72,8 @@ def cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected raw lines with the rule that rejected them."""
-    return cleaning.quarantine_invalid_lines(read_invoice_lines(spark, tables_dir))
+    """Rejected raw lines with the rule that rejected them, stored for review and returned as read back."""
+    return cut_lineage(cleaning.quarantine_invalid_lines(read_invoice_lines(spark, tables_dir)), spark)
 
 
 def dataset_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,7 +93,10 @@ def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def line_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fifty equal-width bins of clean Quantity and UnitPrice."""
-    return profiling.equal_width_histograms(_clean(spark, tables_dir), ["Quantity", "UnitPrice"], 50)
+    lines = read_invoice_lines(spark, tables_dir)
+    # Repeated lines do not change the extremes, so only the counts need deduplicated lines.
+    valid = cleaning.filter_positive_lines(cleaning.drop_missing_customer(lines))
+    return profiling.equal_width_histograms(cleaning.clean_transactions(lines), ["Quantity", "UnitPrice"], 50, bounds_from=valid)
 
 
 # --------------------------------------------------------------------------
@@ -156,6 +160,21 @@ def retention_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.retention_rates(clean, observation_end=latest)
 
 
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly repeat rates of each first-order month."""
+    return features.cohort_retention(_clean(spark, tables_dir))
+
+
+def category_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue and share of each product category."""
+    return features.category_trends(_clean(spark, tables_dir))
+
+
+def reactivation_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers quiet for 90 days at the start of each month, and how many came back in it."""
+    return features.reactivation_rates(_clean(spark, tables_dir))
+
+
 # --------------------------------------------------------------------------
 # The same results in SQL (DuckDB dialect, view ``invoice_lines``), used by the tests
 # --------------------------------------------------------------------------
@@ -360,6 +379,41 @@ SELECT CAST(w.window_days AS INTEGER) AS window_days,
 FROM per, w GROUP BY w.window_days
 """
 
+COHORT_RETENTION_SQL = f"""
+WITH {_CLEAN_CTE},
+active AS (SELECT DISTINCT CustomerID, CAST(date_trunc('month', InvoiceDate) AS DATE) AS m FROM clean),
+firsts AS (SELECT CustomerID, min(m) AS c FROM active GROUP BY 1),
+sizes AS (SELECT c, count(*) AS customers FROM firsts GROUP BY 1),
+grid AS (SELECT c, customers, CAST(unnest(generate_series(c, (SELECT max(m) FROM active), INTERVAL 1 MONTH)) AS DATE) AS m FROM sizes),
+hits AS (SELECT c, m, count(*) AS n FROM active JOIN firsts USING (CustomerID) GROUP BY 1, 2)
+SELECT c AS cohort_month, m AS order_month, CAST(date_diff('month', c, m) AS INTEGER) AS months_since, customers,
+       coalesce(n, 0) AS ordered, coalesce(n, 0) / customers AS rate
+FROM grid LEFT JOIN hits USING (c, m)
+"""
+
+CATEGORY_TRENDS_SQL = f"""
+WITH {_CLEAN_CTE},
+lines AS (SELECT CAST(date_trunc('month', InvoiceDate) AS DATE) AS month, {_CATEGORY_SQL} AS Category, TotalPrice FROM clean),
+grid AS (SELECT CAST(unnest(generate_series((SELECT min(month) FROM lines), (SELECT max(month) FROM lines), INTERVAL 1 MONTH)) AS DATE) AS month),
+sums AS (SELECT month, Category, coalesce(sum(TotalPrice), 0.0) AS Revenue
+         FROM grid CROSS JOIN (VALUES ('Bags'), ('HomeDecor'), ('Kitchen'), ('Other'), ('Toys')) c(Category)
+         LEFT JOIN lines USING (month, Category) GROUP BY 1, 2)
+SELECT *, coalesce(Revenue / nullif(sum(Revenue) OVER (PARTITION BY month), 0), 0.0) AS Share FROM sums
+"""
+
+REACTIVATION_RATES_SQL = f"""
+WITH {_CLEAN_CTE},
+grid AS (SELECT CAST(unnest(generate_series(date_trunc('month', (SELECT min(InvoiceDate) FROM clean)) + INTERVAL 1 MONTH,
+                                            date_trunc('month', (SELECT max(InvoiceDate) FROM clean)), INTERVAL 1 MONTH)) AS DATE) AS month),
+per AS (SELECT month, CustomerID, max(InvoiceDate) FILTER (WHERE InvoiceDate < month) AS latest,
+               sum(TotalPrice) FILTER (WHERE InvoiceDate >= month AND InvoiceDate < month + INTERVAL 1 MONTH) AS spent
+        FROM grid CROSS JOIN clean GROUP BY 1, 2),
+quiet AS (SELECT * FROM per WHERE latest <= month - INTERVAL 90 DAY)
+SELECT month, count(CustomerID) AS dormant, count(spent) AS reactivated,
+       count(spent) / nullif(count(CustomerID), 0) AS rate, coalesce(sum(spent), 0.0) AS revenue
+FROM grid LEFT JOIN quiet USING (month) GROUP BY 1
+"""
+
 COLUMN_PROFILE_SQL = """
 SELECT * FROM (VALUES
   (1, 'InvoiceNo', 'string', (SELECT CAST(count(InvoiceNo) AS BIGINT) FROM invoice_lines)),

@@ -57,6 +57,11 @@ def dashboard_default_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.default_view(_segments(spark, tables_dir))
 
 
+def dashboard_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All dashboard figures, computed on the opening view."""
+    return reports.dashboard_reports(reports.default_view(_segments(spark, tables_dir)))
+
+
 def recency_frequency_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.recency_frequency_points(_segments(spark, tables_dir))
 

@@ -1,5 +1,6 @@
 """Comparison helpers for the tests."""
 
+import datetime
 import math
 
 import duckdb
@@ -26,6 +27,8 @@ def _norm(value):
             pass
     if hasattr(value, "to_pydatetime"):
         return value.to_pydatetime()
+    if type(value) is datetime.date:
+        return datetime.datetime.combine(value, datetime.time())
     if hasattr(value, "item") and not isinstance(value, str):
         value = value.item()
     if isinstance(value, int) and not isinstance(value, bool):

@@ -91,6 +91,36 @@ def test_ward_matches_sequential_ward(spark, finish_below):
     assert groups == expected_groups
 
 
+@pytest.mark.parametrize("finish_below", [0, 2048])
+def test_ward_breaks_ties_towards_the_smallest_ids(spark, finish_below):
+    rng = np.random.default_rng(11)
+    for _ in range(4):
+        x = np.unique(rng.integers(0, 5, size=(14, 2)), axis=0).astype(float)
+        rng.shuffle(x)
+        costs, groups = _ward_partition(spark, x, 4, finish_below)
+        expected_costs, expected_groups = _brute_ward(x, 4)
+        assert costs == pytest.approx(sorted(expected_costs))
+        assert groups == expected_groups
+
+
+def test_ward_starts_from_distinct_customers(spark):
+    x = np.concatenate([np.zeros((3000, 2)), np.ones((2000, 2)), np.full((5, 2), 7.0)])
+    groups = {}
+    for r in C.ward_labels(_points(spark, x), 2, 3, finish_below=0).collect():
+        groups.setdefault(r.root, []).append(int(r.node[1:]))
+    assert sorted(map(len, groups.values())) == [5, 2000, 3000]
+    same = C.ward_labels(_points(spark, np.ones((5000, 2))), 2, 4)
+    assert sorted(r["count"] for r in same.groupBy("root").count().collect()) == [1, 1, 1, 4997]
+
+
+@pytest.mark.parametrize("value", [0.1, 0.2, 1.0])
+def test_constant_features_scale_to_zero(spark, value):
+    for rows in (197, 1200):
+        table = spark.range(rows).selectExpr("CAST(id AS STRING) AS CustomerID", "1.0D AS Monetary", f"{value}D AS share").repartition(4)
+        points = C.scaled_points(table, C.fit_scaler(table, ["share"]))
+        assert {r.f0 for r in points.collect()} == {0.0}
+
+
 def test_inertia_and_silhouette_on_known_groups(spark):
     x = np.array(X3)[:, None]
     pts = _points(spark, x, labels=[0, 0, 1, 1, 2, 2, 3])
@@ -119,6 +149,8 @@ def test_silhouette_matches_brute_force_and_sample(spark):
     assert exact.silhouette == pytest.approx(float(np.mean(s)), rel=1e-9)
     sampled = C.mean_silhouette(pts, 4, ["label"], sample_size=40, block_size=20).first()
     assert sampled.sampled == 40
+    every = C.mean_silhouette(pts, 4, ["label"], sample_size=90).first()
+    assert every.silhouette == pytest.approx(float(np.mean(s)), rel=1e-9)
 
 
 def _blobs(rng, n_per=60):
@@ -313,3 +345,12 @@ def test_hash_sample_is_exact_in_size_and_repeatable(spark):
     assert len(first) == 120 and len(set(first)) == 120
     assert sorted(first) == sorted(again)
     assert C.hash_sample(pts, 1000).count() == 500
+
+
+def test_fit_towards_a_bound_is_flagged(spark):
+    """Customers who buy until the very end never drop out, so the likelihood is highest at a = 0."""
+    rng = np.random.default_rng(4)
+    rows = [(float(x), float(t), float(t)) for x, t in zip(rng.integers(1, 9, 400), rng.integers(60, 300, 400))]
+    fit = lifetime.fit_bgnbd(spark.createDataFrame(rows, "frequency double, recency double, T double"))
+    assert not fit.converged
+    assert fit.iterations < 40
