@@ -12,7 +12,7 @@ from basketry.sources.tables import read_invoice_workbooks
 
 
 def ingest(spark: SparkSession, uploads: DataFrame, output_dir: str) -> DataFrame:
-    """Decode every upload once and write ``lines`` and ``unreadable`` tables under ``output_dir``.
+    """Decode every upload once and write ``lines``, ``unreadable`` and ``unreadable_cells`` tables under ``output_dir``.
 
     Returns the decoded lines as written.  The decode result is written to
     shared storage before it is split, so no workbook is decoded twice.
@@ -20,6 +20,7 @@ def ingest(spark: SparkSession, uploads: DataFrame, output_dir: str) -> DataFram
     decoded = cut_lineage(workbooks.decode_workbooks(uploads), spark)
     workbooks.decoded_lines(decoded).write.mode("overwrite").parquet(f"{output_dir}/lines")
     workbooks.unreadable_files(decoded).write.mode("overwrite").parquet(f"{output_dir}/unreadable")
+    workbooks.unreadable_cells(decoded).write.mode("overwrite").parquet(f"{output_dir}/unreadable_cells")
     release(decoded)
     return spark.read.parquet(f"{output_dir}/lines")
 

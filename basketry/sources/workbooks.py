@@ -99,7 +99,7 @@ def _cell_value(cell, strings: list[str]):
 
 
 def _as_text(value):
-    if value is None:
+    if value is None or value == "":
         return None
     if isinstance(value, float):
         return str(int(value)) if value.is_integer() else repr(value)
@@ -154,8 +154,20 @@ def _column_letters(number: int) -> str:
     return letters
 
 
+def _convert_line(path: str, number: int, named: dict) -> list[tuple]:
+    """One sheet row as a line and, for each cell that does not read as its type, a row that names the cell."""
+    values, problems = [], []
+    for column in BUSINESS_COLUMNS:
+        try:
+            values.append(_CONVERT[column](named.get(column)))
+        except (ValueError, OverflowError) as error:
+            values.append(None)
+            problems.append((path, number, *[None] * len(BUSINESS_COLUMNS), f"{column}: {error}"))
+    return [(path, number, *values, None), *problems]
+
+
 def decode_workbook(path: str, content: bytes) -> list[tuple]:
-    """All lines of one workbook's first sheet, or raises if the file cannot be read."""
+    """All lines of one workbook's first sheet with their unreadable cells, or raises if the file cannot be read."""
     book = zipfile.ZipFile(io.BytesIO(content))
     sheet_part, shared_part = _first_sheet(book)
     strings = _shared_strings(book, shared_part)
@@ -178,7 +190,7 @@ def decode_workbook(path: str, content: bytes) -> list[tuple]:
                 header = {col: str(name) for col, name in values.items() if name is not None}
             else:
                 named = {header[col]: val for col, val in values.items() if col in header}
-                lines.append((path, number, *[_CONVERT[c](named.get(c)) for c in BUSINESS_COLUMNS]))
+                lines += _convert_line(path, number, named)
             element.clear()
     missing = [c for c in BUSINESS_COLUMNS if c not in header.values()]
     if missing:
@@ -196,27 +208,31 @@ def _arrow_schema():
     ])
 
 
-def _decode_group(table):
-    """One upload (an Arrow table with its path and bytes) to its lines, or to one error row."""
+def _decode_upload(path: str, content: bytes):
+    """One upload as an Arrow batch of its lines, or of one error row."""
     import pyarrow as pa
-    path = table.column("path")[0].as_py()
-    content = table.column("content")[0].as_py()
     schema = _arrow_schema()
     try:
         rows = decode_workbook(path, content)
-        columns = list(zip(*rows)) if rows else [[] for _ in LINE_COLUMNS]
-        arrays = [pa.array(list(col), type=schema.field(i).type) for i, col in enumerate(columns)]
-        arrays.append(pa.nulls(len(rows), type=pa.string()))
     except Exception as exc:
-        arrays = [pa.array([path], type=pa.string())]
-        arrays += [pa.nulls(1, type=schema.field(i).type) for i in range(1, len(LINE_COLUMNS))]
-        arrays.append(pa.array([f"{type(exc).__name__}: {exc}"], type=pa.string()))
-    return pa.Table.from_arrays(arrays, schema=schema)
+        rows = [(path, *[None] * (len(LINE_COLUMNS) - 1), f"{type(exc).__name__}: {exc}")]
+    columns = list(zip(*rows)) if rows else [[] for _ in schema]
+    return pa.RecordBatch.from_arrays([pa.array(list(column), type=field.type) for column, field in zip(columns, schema)], schema=schema)
 
 
 def decode_workbooks(uploads: DataFrame) -> DataFrame:
-    """Decoded lines and decode errors of every uploaded file (one group per file)."""
-    return uploads.select("path", "content").groupBy("path").applyInArrow(_decode_group, DECODED_SCHEMA)
+    """Decoded lines and decode errors of every uploaded file, decoded where it is read.
+
+    ``error`` is null on lines.  A row with an error and no ``row`` number
+    stands for a file that cannot be read; one with a number for a cell,
+    which is null in its line.
+    """
+    def decode(batches):
+        for batch in batches:
+            for path, content in zip(batch.column(0).to_pylist(), batch.column(1)):
+                yield _decode_upload(path, content.as_py())
+
+    return uploads.select("path", "content").mapInArrow(decode, DECODED_SCHEMA)
 
 
 def decoded_lines(decoded: DataFrame) -> DataFrame:
@@ -224,4 +240,8 @@ def decoded_lines(decoded: DataFrame) -> DataFrame:
 
 
 def unreadable_files(decoded: DataFrame) -> DataFrame:
-    return decoded.filter(F.col("error").isNotNull()).select("path", "error")
+    return decoded.filter(F.col("error").isNotNull() & F.col("row").isNull()).select("path", "error")
+
+
+def unreadable_cells(decoded: DataFrame) -> DataFrame:
+    return decoded.filter(F.col("error").isNotNull() & F.col("row").isNotNull()).select("path", "row", "error")

@@ -44,7 +44,9 @@ def _committed_versions(spark: SparkSession, state_dir: str) -> DataFrame:
         log = spark.read.schema("version bigint").parquet(f"{state_dir}/commits")
         log.limit(0).collect()
         return log
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], "version bigint")
 
 

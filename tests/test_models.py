@@ -315,6 +315,16 @@ def test_workbooks_decode_by_content_and_list_unreadable_files(spark):
     assert [r.path for r in workbooks.unreadable_files(decoded).collect()] == ["in/b.xlsx"]
 
 
+def test_one_bad_cell_and_equal_paths_lose_no_line(spark):
+    first = _workbook([(2, ["1", "S", "", 3, "tomorrow", 2.5, 7.0, "x"]), (3, ["2", "S", "b", 1, 45658.5, 1.0, 7.0, "x"])])
+    second = _workbook([(2, ["3", "S", "c", 1, 45658.5, 1.0, 7.0, "x"])])
+    decoded = workbooks.decode_workbooks(spark.createDataFrame([("a", first), ("a", second)], "path string, content binary"))
+    lines = sorted(workbooks.decoded_lines(decoded).collect(), key=lambda r: r.InvoiceNo)
+    assert [r.InvoiceNo for r in lines] == ["1", "2", "3"]
+    assert lines[0].InvoiceDate is None and lines[0].Description is None and lines[0].Quantity == 3
+    assert [(r.path, r.row, r.error.split(":")[0]) for r in workbooks.unreadable_cells(decoded).collect()] == [("a", 2, "InvoiceDate")]
+
+
 def test_segment_export_round_trip_keeps_awkward_text_and_exact_doubles(spark, scratch_dir):
     rows = [
         ("1.0", 3, 2, 0.1 + 0.2, 0.2, 0.2, 0.2, 0.2, 0.2, 'Text, with "quotes"\nand a break', 0, None, 0, 1, 2),
