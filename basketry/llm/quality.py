@@ -178,7 +178,8 @@ def accept_documents(docs: DataFrame, model: FactorisationMachine, least_score:
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buckets = _WordBuckets()
-        for batch in batches:
+        # Small slices keep few whole texts in memory on their way back.
+        for batch in (whole.slice(first, 512) for whole in batches for first in range(0, whole.num_rows, 512)):
             stored = batch.column(columns.index("n_chars")).to_pylist() if "n_chars" in columns else [None] * batch.num_rows
             texts = batch.column(columns.index("text")).cast(pa.binary())
             good = [model.score(*_features(text.as_py() or b"", chars, buckets)) >= least_score
