@@ -105,6 +105,7 @@ PAGE = ("<html><title>A &amp; B</title><script>if (a < b) '</p>'</script><!-- <p
 
 
 def test_derived_records(spark, scratch_dir):
+    # Archive records made up for the test, the last ones damaged on purpose.
     records = [response(PAGE), response(b"\x89PNG", "image/png"), response(gzip.compress(b"plain"), "text/plain", encoding="gzip"),
                warc.make_record([("WARC-Type", "request")], b"GET /"), None, b"", b"junk \xff"]
     table = spark.createDataFrame([(k, r) for k, r in enumerate(records)], "source_key long, record binary")
