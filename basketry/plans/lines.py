@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators import cleaning, features, profiling
+from basketry.operators import cleaning, features, products, profiling
 from basketry.session import cut_lineage
 from basketry.sources.tables import read_invoice_lines
 
@@ -175,6 +175,20 @@ def reactivation_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.reactivation_rates(_clean(spark, tables_dir))
 
 
+# --------------------------------------------------------------------------
+# Products
+# --------------------------------------------------------------------------
+
+def also_bought(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products most often found in the same basket as each product."""
+    return products.also_bought(_clean(spark, tables_dir))
+
+
+def recommend_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten products for each customer that they have not bought and that go best with what they have."""
+    return products.recommend_products(_clean(spark, tables_dir))
+
+
 # --------------------------------------------------------------------------
 # The same results in SQL (DuckDB dialect, view ``invoice_lines``), used by the tests
 # --------------------------------------------------------------------------
@@ -437,3 +451,29 @@ def _line_histogram_sql() -> str:
 
 
 LINE_HISTOGRAMS_SQL = _line_histogram_sql()
+
+_BASKETS_CTE = f"""{_CLEAN_CTE},
+item AS (SELECT DISTINCT CustomerID, InvoiceNo, StockCode FROM clean WHERE regexp_matches(StockCode, '^[0-9]')),
+pair AS (
+  SELECT a.StockCode, b.StockCode AS AlsoBought, count(*) AS BasketsTogether
+  FROM item a JOIN item b ON a.CustomerID = b.CustomerID AND a.InvoiceNo = b.InvoiceNo AND a.StockCode <> b.StockCode
+  GROUP BY ALL)"""
+
+ALSO_BOUGHT_SQL = f"""
+WITH {_BASKETS_CTE}
+SELECT StockCode, CAST(row_number() OVER (PARTITION BY StockCode ORDER BY BasketsTogether DESC, AlsoBought) AS INTEGER) AS rank,
+       AlsoBought, BasketsTogether
+FROM pair QUALIFY rank <= 10
+"""
+
+RECOMMEND_PRODUCTS_SQL = f"""
+WITH {_BASKETS_CTE},
+total AS (SELECT StockCode, count(*) AS n FROM item GROUP BY StockCode),
+bought AS (SELECT DISTINCT CustomerID, StockCode FROM item),
+score AS (
+  SELECT b.CustomerID, p.AlsoBought AS StockCode, round(sum(p.BasketsTogether / sqrt(CAST(t.n AS DOUBLE) * o.n)), 6) AS Score
+  FROM bought b JOIN pair p USING (StockCode) JOIN total t USING (StockCode) JOIN total o ON o.StockCode = p.AlsoBought
+  GROUP BY ALL)
+SELECT CustomerID, CAST(row_number() OVER (PARTITION BY CustomerID ORDER BY Score DESC, StockCode) AS INTEGER) AS rank, StockCode, Score
+FROM score ANTI JOIN bought USING (CustomerID, StockCode) WHERE Score > 0 QUALIFY rank <= 10
+"""
