@@ -26,7 +26,6 @@ KINDS = (*BASE_KINDS, "iban", "login")
 _LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DIGITS = frozenset("0123456789")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
@@ -66,11 +65,16 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
         if kind == "digit":
             # The first digit of a run; the runs of an address or number are parsed together.
             if at >= past["ip"]:
-                run = _DOTTED.match(text, at)
-                for m in _IP.finditer(text, at, run.end()):
-                    if all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in m.groups()):
-                        found["ip"].append(m.span())
-                past["ip"] = run.end()
+                run = _DOTTED.match(text, at)[0]
+                past["ip"] = at + len(run)
+                parts, start = run.split("."), at
+                # Every four numbers in a row are one address; fewer at the end are none.
+                for first in range(0, len(parts) - 3, 4):
+                    address = parts[first:first + 4]
+                    end = start + sum(map(len, address)) + 3
+                    if all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in address):
+                        found["ip"].append((start, end))
+                    start = end + 1
             if at >= past["card"]:
                 m = _CARD.match(text, at)
                 past["card"] = m.end() if m else at + 1

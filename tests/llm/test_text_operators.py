@@ -41,10 +41,10 @@ def test_personal_data_equals_searching_the_whole_text():
 
 def test_personal_data_of_odd_rows(spark):
     # All addresses and accounts are made up for the test.
-    texts = [None, "", "IBAN: GB82 WEST 1234 5698 7654 32.", "ftp://joe:secret@host.example/", "é 10.0.0.255", "9" * 50_000, "a" * 50_000 + "@"]
+    texts = [None, "", "IBAN: GB82 WEST 1234 5698 7654 32.", "ftp://joe:secret@host.example/", "é 10.0.0.255", "1.2.3.4." + "9" * 500_000, "a" * 500_000 + "@"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: [tuple(s) for s in r.spans] for r in personal_data.find_personal_data(docs).collect()}
-    assert found == {0: [], 1: [], 2: [("iban", 6, 33)], 3: [("email", 10, 29), ("login", 6, 16)], 4: [("ip", 2, 12)], 5: [], 6: []}
+    assert found == {0: [], 1: [], 2: [("iban", 6, 33)], 3: [("email", 10, 29), ("login", 6, 16)], 4: [("ip", 2, 12)], 5: [("ip", 0, 7)], 6: []}
 
 
 def test_chat_round_trip(spark):
