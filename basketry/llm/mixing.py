@@ -27,7 +27,7 @@ from basketry.session import cut_lineage
 WORD = r"[^\x20\x09-\x0D]+"
 WORD_START = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
 # Shards per source at most, a power of two, and the words a shard should hold.
-MAX_SHARDS = 1024
+MAX_SHARDS = 1 << 16
 SHARD_WORDS = 1 << 18
 # The plan holds one row per source; a table with more sources than this is refused.
 MAX_SOURCES = 100_000
