@@ -19,6 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketry.llm.tables import read_table
 from basketry.session import cut_lineage
@@ -55,6 +56,12 @@ def _normalised_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         ], ["doc_id", "body", "text_sha256"])
 
 
+@F.arrow_udf(T.StringType())
+def text_hash(texts: pa.Array) -> pa.Array:
+    """SHA-256 of each normalised text, the ``text_sha256`` of ``find_exact_copies``."""
+    return pa.array([hashlib.sha256(normalise(t)).hexdigest() for t in _as_bytes(texts)], pa.string())
+
+
 class QuotientFilter:
     """A counting quotient filter over 64-bit fingerprints.
 
@@ -177,6 +184,18 @@ def find_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                     F.col("doc_id").eqNullSafe(keep).alias("kept"), "text_sha256"))
 
 
+def keep_one_copy(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One whole row for each different text, after lower-casing A-Z: the one with the largest id.
+
+    Rows are told apart by their texts alone, so ids may repeat or be null.
+    Among rows that share the largest id the other columns decide, the text
+    first; all columns must have an order.  A null text counts as empty.
+    """
+    order = [id_col, text_col, *(name for name in docs.columns if name not in (id_col, text_col))]
+    return (docs.groupBy(text_hash(F.col(text_col)).alias("text_sha256")).agg(F.max(F.struct(*order)).alias("document"))
+            .select("document.*").select(docs.columns))
+
+
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact copies among all documents, one row per document."""
     return find_exact_copies(read_table(spark, tables_dir, "documents"))

@@ -19,6 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketry.llm.components import connected_components
 from basketry.llm.exact_dedup import normalise
@@ -62,14 +63,15 @@ def fingerprint(text: bytes | None, shingle_words: int) -> int:
 
 def fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id`` and the SimHash ``fingerprint`` (a long with the same 64 bits) of every document."""
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).cast(pa.binary())
-            values = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in texts), np.uint64, len(texts))
+            bodies = batch.column(1).cast(pa.binary())
+            values = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in bodies), np.uint64, len(bodies))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64))], ["doc_id", "fingerprint"])
 
-    return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-            .mapInArrow(compute, "doc_id long, fingerprint long"))
+    return texts.mapInArrow(compute, T.StructType([texts.schema["doc_id"], T.StructField("fingerprint", T.LongType())]))
 
 
 class BitPlanes:
@@ -199,9 +201,9 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 3, radius: int = 2, i
     Returns one row per row of ``docs``: ``doc_id``, ``fingerprint`` (16
     lowercase hexadecimal digits) and ``component_id``, the smallest id in
     the group.  Null and empty texts have fingerprint zero and are linked
-    like any other.  A group whose ids are all null has a null
-    ``component_id``.  An empty table gives an empty result.  Other columns
-    of ``docs`` are not read.
+    like any other.  Ids may have any type with an order, structs too.  A
+    group whose ids are all null has a null ``component_id``.  An empty
+    table gives an empty result.  Other columns of ``docs`` are not read.
     """
     prints = cut_lineage(fingerprints(docs, shingle_words, id_col, text_col))
     distinct = cut_lineage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest_id")))

@@ -21,15 +21,22 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group with equal texts."""
-    copies = exact_dedup.find_exact_copies(docs).where(~F.col("kept"))
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """The document with the largest id of each group with equal texts."""
+    return exact_dedup.keep_one_copy(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    copies = simhash.find_near_copies(docs, shingle_words=3, radius=2).where("doc_id <> component_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each group of near copies.
+
+    No two documents have equal texts any more, so the hash of its text
+    names a document even if ids repeat or are missing.
+    """
+    hashed = docs.withColumn("text_sha256", exact_dedup.text_hash(F.col("text")))
+    # Missing ids come last.
+    name = F.struct(F.col("doc_id").isNull().alias("missing"), F.coalesce("doc_id", F.lit(0)).alias("id"), "text_sha256")
+    copies = simhash.find_near_copies(hashed.select(name.alias("name"), "text"), shingle_words=3, radius=2, id_col="name")
+    dropped = copies.where("doc_id <> component_id").select("doc_id.text_sha256")
+    return hashed.join(dropped, "text_sha256", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
