@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -19,13 +20,25 @@ from pyspark.sql.window import Window
 from basketry.session import cut_lineage
 
 BLOCK_SCHEMA = "path string, block long, tokens binary"
+# Bytes of token files that one task reads, about.
+TASK_BYTES = 1 << 27
+
+
+def _store_of(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds a path with a scheme, and the path inside it."""
+    scheme, rest = path.split(":", 1)
+    host, _, name = rest[2:].partition("/") if rest.startswith("//") else ("", "", rest.lstrip("/"))
+    store, root = fs.FileSystem.from_uri(f"{scheme}://{host}/")
+    return store, f"{root.rstrip('/')}/{name}"
 
 
 def read_token_files(spark: SparkSession, folder: str, token_type: str = "<u2", block_tokens: int = 1 << 20) -> DataFrame:
     """The blocks (``path``, ``block``, ``tokens``) of all token files in a folder.
 
-    Bytes after the last whole token are left out.  A file passes through
-    one task, so cut very large collections into files of some hundred MB.
+    Every block is read by itself, so one large file is spread over many
+    tasks.  Bytes after the last whole token are left out.  Where PyArrow
+    has no file system for the folder's scheme, Spark reads each file whole
+    in one task, which it refuses above 2 GB.
     """
     step = block_tokens * np.dtype(token_type).itemsize
 
@@ -34,11 +47,31 @@ def read_token_files(spark: SparkSession, folder: str, token_type: str = "<u2",
             for path, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 view = memoryview(content.as_buffer())
                 for block, start in enumerate(range(0, len(view), step)):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([path]), pa.array([block], pa.int64()), pa.array([bytes(view[start:start + step])], pa.binary())],
-                        ["path", "block", "tokens"])
+                    yield row(path, block, bytes(view[start:start + step]))
 
-    return spark.read.format("binaryFile").load(folder).select("path", "content").mapInArrow(cut, BLOCK_SCHEMA)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, block in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                store, name = _store_of(path)
+                with store.open_input_file(name) as file:
+                    yield row(path, block, file.read_at(step, block * step))
+
+    def row(path: str, block: int, tokens: bytes) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([path]), pa.array([block], pa.int64()), pa.array([tokens], pa.binary())],
+                                          ["path", "block", "tokens"])
+
+    files = spark.read.format("binaryFile").load(folder)
+    some = files.select("path").first()
+    try:
+        if some:
+            _store_of(some.path)
+    except (pa.ArrowException, OSError):
+        return files.select("path", "content").mapInArrow(cut, BLOCK_SCHEMA)
+    sized = files.where("length > 0").select("path", F.expr(f"(length + {step - 1}) div {step}").alias("blocks"))
+    total = sized.agg(F.sum("blocks")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, total * step // TASK_BYTES)
+    return (sized.select("path", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+            .repartition(tasks).mapInArrow(read, BLOCK_SCHEMA))
 
 
 def count_tokens(blocks: DataFrame, separator: int, token_type: str = "<u2") -> DataFrame:

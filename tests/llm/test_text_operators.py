@@ -142,6 +142,20 @@ def test_token_counts_across_blocks(spark, scratch_dir):
         assert sorted((int(r.path[-5]), r.document, r.n_tokens, r.ended) for r in rows) == expected
 
 
+def test_token_file_too_large_to_be_read_whole(spark, scratch_dir):
+    tokens = np.ones(5000, "<u2")
+    tokens[[2999, 4999]] = 9
+    tokens.tofile(os.path.join(scratch_dir, "large file.bin"))
+    limit = "spark.sql.sources.binaryFile.maxLength"
+    spark.conf.set(limit, 1000)
+    try:
+        blocks = token_counts.read_token_files(spark, scratch_dir, block_tokens=400)
+        assert blocks.count() == 13
+        assert sorted((r.document, r.n_tokens, r.ended) for r in token_counts.count_tokens(blocks, 9).collect()) == [(0, 2999, True), (1, 1999, True)]
+    finally:
+        spark.conf.unset(limit)
+
+
 def test_vector_search_recall_and_ties(spark):
     rng = np.random.default_rng(7)
     points = rng.normal(size=(3000, 24)) + 2 * rng.normal(size=(12, 24))[rng.integers(0, 12, 3000)]
