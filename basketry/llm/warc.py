@@ -28,6 +28,7 @@ _BLOCKS = frozenset("address article aside blockquote br dd div dl dt footer for
                     "pre section table td th title tr ul".split())
 _TAG_NAME = re.compile(r"/?([a-zA-Z][a-zA-Z0-9]*)")
 _LINK = re.compile(r"""\shref\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
+_CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([A-Za-z0-9_:.-]+)", re.IGNORECASE)
 
 
@@ -137,6 +138,67 @@ def urljoin_or_keep(base: str, link: str) -> str:
         return link
 
 
+def _codings(headers: list[tuple[str, str]], name: str) -> list[str]:
+    """The encodings that all headers of a name list, in the order they were applied."""
+    return [part.strip().lower() for key, value in headers if key.lower() == name for part in value.split(",") if part.strip()]
+
+
+def _join_chunks(body: bytes) -> bytes:
+    """A chunked body without its chunk sizes; one that is stored without them stays as it is.
+
+    A body that was cut off gives what is there.
+    """
+    parts, at = [], 0
+    while at < len(body):
+        size = _CHUNK_SIZE.match(body, at)
+        if not size:
+            if not parts:
+                return body
+            if b"\n" not in body[at:]:
+                break
+            raise ValueError("damaged chunk size")
+        length = int(size[1], 16)
+        if not length:
+            break
+        parts.append(body[size.end():size.end() + length])
+        at = size.end() + length
+        if body[at:at + 2] not in (b"\r\n", b"\r", b""):
+            raise ValueError("damaged chunk")
+        at += 2
+    return b"".join(parts)
+
+
+def _inflate(body: bytes, window: int) -> bytes:
+    """All members of a zlib stream; one that was cut off gives what is there."""
+    parts = []
+    while body:
+        member = zlib.decompressobj(window)
+        parts.append(member.decompress(body))
+        body = member.unused_data if member.unused_data[:2] == b"\x1f\x8b" else b""
+    return b"".join(parts)
+
+
+def _decode(body: bytes, coding: str) -> bytes:
+    """Undo one encoding of a body; raises an error if that is not possible."""
+    if coding == "identity" or not body:
+        return body
+    if coding == "chunked":
+        return _join_chunks(body)
+    if coding in ("gzip", "x-gzip"):
+        # Some archives store the plain body under the server's headers.
+        return _inflate(body, 31) if body[:2] == b"\x1f\x8b" else body
+    if coding == "deflate":
+        try:
+            return _inflate(body, 15)
+        except zlib.error:
+            # Some servers leave out the zlib header.
+            return _inflate(body, -15)
+    if coding in ("br", "zstd"):
+        with pa.CompressedInputStream(pa.BufferReader(body), {"br": "brotli"}.get(coding, coding)) as stream:
+            return stream.read()
+    raise ValueError("unknown encoding")
+
+
 def derive(record: bytes | None) -> list[tuple]:
     """The derived records of one archived record, as rows without their key; none for anything but a response."""
     head, _, message = (record or b"").partition(b"\r\n\r\n")
@@ -153,9 +215,14 @@ def derive(record: bytes | None) -> list[tuple]:
     stored = _value(source, "WARC-Payload-Digest")
     fields = [("http-status", status), *((f"http-header-{name.lower()}", value) for name, value in http),
               ("payload-digest", digest(payload)), ("payload-digest-matches", "unknown" if stored is None else str(stored == digest(payload)).lower())]
-    if (_value(http, "Content-Encoding") or "").lower() == "gzip" and payload[:2] == b"\x1f\x8b":
-        payload = zlib.decompressobj(31).decompress(payload)
     text = None
+    for coding in reversed(_codings(http, "content-encoding") + _codings(http, "transfer-encoding")):
+        try:
+            payload = _decode(payload, coding)
+        except (ValueError, OSError, zlib.error) as error:
+            fields.append(("not-converted", " ".join(f"{coding}: {error}".split())))
+            kind = ""
+            break
     if "html" in kind or kind.startswith("text/plain"):
         charset = _CHARSET.search(kind) or _CHARSET.search(payload[:1024].decode("latin-1"))
         try:
@@ -198,7 +265,8 @@ def build_derivatives(records: DataFrame, key_col: str = "source_key", record_co
     carried over as ``source_key``.  ``headers`` are those of the new record
     and ``content`` its body; ``make_record`` joins them to an archive
     record.  Requests, other records, nulls and unreadable bytes give no
-    rows; responses that are no text give a metadata record only.  Repeated
+    rows; responses that are no text give a metadata record only, and so do
+    those whose encoding cannot be undone, with the reason as ``not-converted``.  Repeated
     responses are converted each time.
     """
     names = [part.split(" ")[0] for part in re.split(r", (?![^<]*>)", DERIVED_SCHEMA)]

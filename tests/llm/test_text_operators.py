@@ -5,8 +5,10 @@ import hashlib
 import os
 import random
 import re
+import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,6 +129,30 @@ def test_derived_records(spark, scratch_dir):
     assert sorted(bytes(r.record) for r in warc.read_archives(spark, scratch_dir).collect()) == sorted(whole * 2)
 
 
+def chunked(body, size=7):
+    pieces = [body[k:k + size] for k in range(0, len(body), size)]
+    return b"".join(b"%x;a=b\r\n%s\r\n" % (len(piece), piece) for piece in pieces) + b"0\r\n\r\n"
+
+
+def test_encoded_responses_are_decoded():
+    # Responses made up for the test, the last ones damaged on purpose.
+    text = b"some plain text " * 9
+    raw = zlib.compressobj(wbits=-15)
+    sink = pa.BufferOutputStream()
+    with pa.CompressedOutputStream(sink, "brotli") as stream:
+        stream.write(text)
+    brotli = sink.getvalue().to_pybytes()
+    both = "{}\r\nTransfer-Encoding: chunked"
+    for body, encoding in [(chunked(text), both.format("identity")), (text, both.format("identity")), (chunked(gzip.compress(text)), both.format("gzip")),
+                           (zlib.compress(text), "deflate"), (raw.compress(text) + raw.flush(), "deflate"), (brotli, "br"),
+                           (chunked(brotli), both.format("br")), (gzip.compress(zlib.compress(text)), "deflate, gzip")]:
+        rows = warc.derive(response(body, "text/plain", encoding=encoding))
+        assert [(r[0], r[-1]) for r in rows[1:]] == [("conversion", text.decode())], encoding
+    for body, encoding in [(b"\xff\xff damaged", "deflate"), (b"\xff\xff damaged", "br"), (text, "unheard-of"), (b"\x1f\x8bdamaged", "gzip")]:
+        rows = warc.derive(response(body, "text/plain", encoding=encoding))
+        assert [r[0] for r in rows] == ["metadata"] and f"not-converted: {encoding}: " in rows[0][-1]
+
+
 def test_token_counts_across_blocks(spark, scratch_dir):
     rng = random.Random(2)
     expected = []
