@@ -28,6 +28,9 @@ _BLOCKS = frozenset("address article aside blockquote br dd div dl dt footer for
                     "pre section table td th title tr ul".split())
 _TAG_NAME = re.compile(r"/?([a-zA-Z][a-zA-Z0-9]*)")
 _LINK = re.compile(r"""\shref\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
+_RECORD_START = re.compile(rb"(?<=\n)WARC/\d+\.\d+\r\n")
+# Compressed bytes handed to the decompressor at once.
+READ_BYTES = 1 << 16
 _CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([A-Za-z0-9_:.-]+)", re.IGNORECASE)
 
@@ -59,28 +62,70 @@ def _value(headers: list[tuple[str, str]], name: str) -> str | None:
     return next((value for key, value in headers if key.lower() == name.lower()), None)
 
 
+def _members(content: bytes) -> Iterator[bytes]:
+    """The decompressed members of a gzip file; damaged bytes come as they are, up to the next readable member."""
+    at, damaged = 0, 0
+    while at < len(content):
+        member, parts, end = zlib.decompressobj(31), [], at
+        try:
+            while not member.eof and end < len(content):
+                parts.append(member.decompress(content[end:end + READ_BYTES]))
+                end = min(len(content), end + READ_BYTES)
+        except zlib.error:
+            # What was read before the damage is kept.
+            if damaged == at and any(parts):
+                yield b"".join(parts)
+            following = content.find(b"\x1f\x8b\x08", at + 1)
+            at = len(content) if following < 0 else following
+            continue
+        if damaged < at:
+            yield content[damaged:at]
+        yield b"".join(parts)
+        at = damaged = end - len(member.unused_data)
+    if damaged < at:
+        yield content[damaged:at]
+
+
 def split_records(content: bytes) -> Iterator[bytes]:
-    """The records of an archive file, which may be compressed record by record.
+    """The records of an archive file, which may be compressed as a whole or record by record.
 
-    Reading stops at bytes that are no record.
+    After a record whose length is wrong or missing, reading goes on at the
+    next record header.  The damaged record and bytes that belong to no
+    record are returned too, up to that header.
     """
     if content[:2] == b"\x1f\x8b":
-        while content[:2] == b"\x1f\x8b":
-            member = zlib.decompressobj(31)
-            yield member.decompress(content)
-            content = member.unused_data
+        for member in _members(content):
+            if member[:2] == b"\x1f\x8b":
+                yield member
+            else:
+                yield from split_records(member)
         return
     at = 0
-    while content.startswith(b"WARC/", at):
-        head_end = content.find(b"\r\n\r\n", at)
-        length = _value(_parse_headers(content[at:max(at, head_end)])[1], "Content-Length")
-        if head_end < 0 or not (length or "").isdigit():
-            return
-        end = head_end + 4 + int(length) + 4
+    while at < len(content):
+        head_end = content.find(b"\r\n\r\n", at) if content.startswith(b"WARC/", at) else -1
+        length = _value(_parse_headers(content[at:head_end])[1], "Content-Length") if head_end >= 0 else None
+        if (length or "").isdecimal():
+            end = head_end + 4 + int(length) + 4
+            if content[end - 4:end] == b"\r\n\r\n":
+                yield content[at:end]
+                at = end
+                continue
+        following = _RECORD_START.search(content, at + 1)
+        end = following.start() if following else len(content)
         yield content[at:end]
         at = end
 
 
+def _damage(source: list[tuple[str, str]], message: bytes) -> str | None:
+    """What is wrong with the length of a record, if anything."""
+    length = _value(source, "Content-Length") or ""
+    if not length.isdecimal():
+        return "no valid Content-Length"
+    if len(message) < int(length):
+        return "shorter than its Content-Length"
+    return "longer than its Content-Length" if message[int(length):].strip(b"\r\n") else None
+
+
 def page_text(html: str, base: str = "") -> tuple[str, str, list[str]]:
     """Title, visible text and link targets of a web page, read in one pass.
 
@@ -205,8 +250,8 @@ def derive(record: bytes | None) -> list[tuple]:
     version, source = _parse_headers(head)
     if not version.startswith("WARC/") or (_value(source, "WARC-Type") or "").lower() != "response":
         return []
-    length = _value(source, "Content-Length") or ""
-    message = message[:int(length)] if length.isdigit() else message
+    damage = _damage(source, message)
+    message = message.removesuffix(b"\r\n\r\n") if damage else message[:int(_value(source, "Content-Length"))]
     source_id, uri, date = (_value(source, name) for name in ("WARC-Record-ID", "WARC-Target-URI", "WARC-Date"))
     http_head, _, payload = message.partition(b"\r\n\r\n")
     status, http = _parse_headers(http_head)
@@ -215,6 +260,8 @@ def derive(record: bytes | None) -> list[tuple]:
     stored = _value(source, "WARC-Payload-Digest")
     fields = [("http-status", status), *((f"http-header-{name.lower()}", value) for name, value in http),
               ("payload-digest", digest(payload)), ("payload-digest-matches", "unknown" if stored is None else str(stored == digest(payload)).lower())]
+    if damage:
+        fields.append(("record-damaged", damage))
     text = None
     for coding in reversed(_codings(http, "content-encoding") + _codings(http, "transfer-encoding")):
         try:

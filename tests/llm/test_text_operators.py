@@ -153,6 +153,24 @@ def test_encoded_responses_are_decoded():
         assert [r[0] for r in rows] == ["metadata"] and f"not-converted: {encoding}: " in rows[0][-1]
 
 
+def test_no_record_of_an_archive_is_lost():
+    # Archive records made up for the test, some damaged on purpose.
+    info = warc.make_record([("WARC-Type", "warcinfo")], b"made by a test")
+    good = response(PAGE)
+    length = re.search(rb"Content-Length: (\d+)", good)
+    assert list(warc.split_records(gzip.compress(info + good + good))) == [info, good, good]
+    for wrong in (b"x", b"3", b"99999999", str(int(length[1]) + 9).encode()):
+        bad = good.replace(length[0], b"Content-Length: " + wrong)
+        assert list(warc.split_records(info + bad + good + good)) == [info, bad, good, good], wrong
+        about, text = warc.derive(bad)
+        assert "record-damaged: " in about[-1] and text[-1] == warc.derive(good)[1][-1]
+    assert "record-damaged" not in warc.derive(good)[0][-1]
+    assert list(warc.split_records(info + b"junk\r\n" + good)) == [info, b"junk\r\n", good]
+    member = gzip.compress(good)
+    broken = member[:10] + b"\xff" * 40
+    assert list(warc.split_records(member + broken + member)) == [good, broken, good]
+
+
 def test_token_counts_across_blocks(spark, scratch_dir):
     rng = random.Random(2)
     expected = []
