@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -16,19 +17,31 @@ END_OF_TEXT = "<|endoftext|>"
 # How byte-level BPE splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A stretch without a change between blank and other characters, too long for the splitter of the rank files.
+LONG_RUN = re.compile(r"(?<!\S)\S{4096}|(?<!\s)\s{4096}")
+
 
 def default_vocabulary() -> str:
     """Path of the byte-level BPE ranks in the folder that TOKENIZER_DIR names on every machine."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-@lru_cache(maxsize=2)
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Token bytes and their ids from a ``.tiktoken`` rank file."""
+    with open(path, "rb") as file:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+
+
+@lru_cache(maxsize=4)
 def load_encoder(path: str, read_special: bool = True) -> Callable[[str], list[int]]:
     """A function from a text to its ids.
 
     ``path`` is a ``.tiktoken`` rank file or a ``.json`` tokenizer.  The
     end-of-text string inside a text becomes its special id, or ordinary
-    text if ``read_special`` is false.
+    text if ``read_special`` is false.  Rank files are several times faster,
+    but fail or take quadratic time on very long runs of blanks, letters or
+    digits.  Texts with such runs go to the ``.json`` tokenizer of the same
+    name, which must lie beside the rank file and gives the same ids.
     """
     if path.endswith(".json"):
         from tokenizers import Tokenizer
@@ -39,12 +52,17 @@ def load_encoder(path: str, read_special: bool = True) -> Callable[[str], list[i
 
     import tiktoken
 
-    with open(path, "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    ranks = read_ranks(path)
     encoding = tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
-    if not read_special:
-        return encoding.encode_ordinary
-    return lambda text: encoding.encode(text, allowed_special="all") if END_OF_TEXT in text else encoding.encode_ordinary(text)
+
+    def encode(text: str) -> list[int]:
+        if LONG_RUN.search(text):
+            return load_encoder(os.path.splitext(path)[0] + ".json", read_special)(text)
+        if read_special and END_OF_TEXT in text:
+            return encoding.encode(text, allowed_special="all")
+        return encoding.encode_ordinary(text)
+
+    return encode
 
 
 def tokenize(docs: DataFrame, vocabulary: str, max_length: int, terminator: int, id_col: str = "doc_id",
