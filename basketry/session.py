@@ -19,6 +19,8 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str | None = None, app_name: str = "basketry",
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -64,7 +66,13 @@ def cut_lineage(df, spark: SparkSession | None = None):
     spark = spark or df.sparkSession
     base = checkpoint_dir(spark).rstrip("/")
     path = f"{base}/basketry-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
+    # The written table replaces the shuffles behind it, so their files need not stay on the executors' disks.
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     table = spark.read.parquet(path)
     table._written_to = path
     return table
