@@ -4,7 +4,7 @@ A passage is repeated if a string of ``LENGTH`` bytes in it also starts in
 a document with a smaller id.  Equal strings hold the same anchor, the
 substring with the smallest hash, so they can be brought together without
 comparing documents.  Anchors that only one document has rule out most of
-the text.  The rest is cut into short pieces around longer anchors, and
+the text.  The rest is cut into short pieces around its anchors, and
 suffix arrays over the distinct pieces with one anchor show which strings
 are equal.
 """
@@ -12,6 +12,7 @@ are equal.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,11 +26,9 @@ from basketry.llm.tables import read_table
 from basketry.session import cut_lineage, release
 
 LENGTH = 50
-# Bytes of the anchors that rule text out, and of those that pieces are cut around.
-FIRST_ANCHOR = 16
-PIECE_ANCHOR = 32
+ANCHOR = 16
 # Text is scanned in stretches of this many bytes, so a long document takes no more memory than many short ones.
-STRETCH = 1 << 21
+STRETCH = (1 << 21) - LENGTH
 # Distinct pieces sorted at once.
 SORTED_PIECES = 20_000
 # An anchor with more distinct pieces than this is left; its strings are compared whole.
@@ -71,12 +70,18 @@ def _stretches(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray
         yield start, text, usable[start:start + len(text) - LENGTH + 1]
 
 
-def _first_anchors(text: np.ndarray, usable: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The anchor of each string as a run: where it starts, and its hash."""
-    anchors = _smallest(_hashes(text, FIRST_ANCHOR), LENGTH - FIRST_ANCHOR + 1)
-    new = np.append(True, anchors[1:] != anchors[:-1]) | np.append(True, usable[1:] != usable[:-1])
-    starts = np.flatnonzero(new)
-    return starts, anchors[starts]
+def _anchors(text: np.ndarray, usable: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of usable strings with the same anchor: first string, place of the anchor, and its hash.
+
+    The last run ends where the next one or an unusable string begins.
+    """
+    hashes = _hashes(text, ANCHOR)
+    # The low bits give way to the place, so the smallest value also says where it is; of equal hashes the first one counts.
+    places = _smallest(hashes >> np.uint64(21) << np.uint64(21) | np.arange(len(hashes), dtype=np.uint64), LENGTH - ANCHOR + 1)
+    places = (places & np.uint64((1 << 21) - 1)).astype(np.int64)
+    new = np.append(True, places[1:] != places[:-1]) | np.append(True, usable[1:] != usable[:-1])
+    starts = np.flatnonzero(new & usable)
+    return starts, places[starts], hashes[places[starts]].view(np.int64)
 
 
 def _list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,10 +90,12 @@ def _list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         texts = batch.column("text").to_pylist()
         ends = np.cumsum([*map(len, texts)])
         for offset, text, usable in _stretches(texts):
-            starts, anchors = _first_anchors(text, usable)
-            held = usable[starts]
-            document = pa.array(np.searchsorted(ends, starts[held] + offset, "right"))
-            yield pa.RecordBatch.from_arrays([pa.array(anchors[held].view(np.int64)), batch.column("owner").take(document),
+            starts, _, anchors = _anchors(text, usable)
+            document = np.searchsorted(ends, starts + offset, "right")
+            # A text that repeats itself has the same anchor many times in a row.
+            first = np.append(True, (anchors[1:] != anchors[:-1]) | (document[1:] != document[:-1]))[:len(anchors)]
+            document = pa.array(document[first])
+            yield pa.RecordBatch.from_arrays([pa.array(anchors[first]), batch.column("owner").take(document),
                                               batch.column("text_key").take(document)], ["anchor", "owner", "text_key"])
 
 
@@ -98,32 +105,21 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = batch.column("text").to_pylist()
         ends = np.cumsum([*map(len, texts)])
         begins = np.append(0, ends[:-1])
-        shared = np.unique(batch.column("anchors").flatten().to_numpy(zero_copy_only=False)).view(np.uint64)
-        shared.sort()
+        shared = np.unique(batch.column("anchors").flatten().to_numpy(zero_copy_only=False))
         for offset, text, usable in _stretches(texts):
-            starts, anchors = _first_anchors(text, usable)
+            starts, places, anchors = _anchors(text, usable)
+            # A run of strings ends with the next run, or at the last string that begins in its document.
+            bad = np.append(np.flatnonzero(~usable), len(usable))
+            stops = np.minimum(np.append(starts[1:], len(usable)), bad[np.searchsorted(bad, starts)])
             found = shared[np.minimum(np.searchsorted(shared, anchors), len(shared) - 1)] == anchors
-            wanted = usable & np.repeat(found, np.diff(np.append(starts, len(usable))))
-            if not wanted.any():
-                continue
-            hashes = _hashes(text, PIECE_ANCHOR)
-            least = _smallest(hashes, LENGTH - PIECE_ANCHOR + 1)
-            # The first place in each string with the smallest hash.
-            windows = np.flatnonzero(wanted)
-            places = np.full(len(windows), -1)
-            for step in range(LENGTH - PIECE_ANCHOR + 1):
-                hit = (places < 0) & (hashes[windows + step] == least[windows])
-                places[hit] = windows[hit] + step
-            first = np.flatnonzero(np.append(True, (places[1:] != places[:-1]) | (np.diff(windows) != 1)))
-            last = np.append(first[1:], len(windows)) - 1
-            begin, end, place = windows[first], windows[last] + LENGTH, places[first]
+            starts, stops, places, anchors = starts[found], stops[found] + LENGTH - 1, places[found], anchors[found]
             raw = text.tobytes()
-            document = np.searchsorted(ends, begin + offset, "right")
+            document = np.searchsorted(ends, starts + offset, "right")
             owner = pa.array(document)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[place].view(np.int64)), pa.array((place - begin).astype(np.int32)),
-                 pa.array([raw[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)], pa.binary()),
-                 batch.column("owner").take(owner), batch.column("text_key").take(owner), pa.array(begin + offset - begins[document])],
+                [pa.array(anchors), pa.array((places - starts).astype(np.int32)),
+                 pa.array([raw[a:b] for a, b in zip(starts.tolist(), stops.tolist(), strict=True)], pa.binary()),
+                 batch.column("owner").take(owner), batch.column("text_key").take(owner), pa.array(starts + offset - begins[document])],
                 ["anchor", "lead", "piece", "owner", "text_key", "start"])
 
 
@@ -132,10 +128,10 @@ def first_owners(pieces: list[bytes], leads: np.ndarray, owners: np.ndarray) ->
 
     The anchor, which all strings of a piece hold, starts at ``leads`` and
     counts as one symbol in the suffix array, so equal strings are equal
-    runs of ``LENGTH - PIECE_ANCHOR + 1`` symbols.
+    runs of ``LENGTH - ANCHOR + 1`` symbols.
     """
     numbers: dict[bytes, int] = {}
-    anchors = np.array([numbers.setdefault(piece[lead:lead + PIECE_ANCHOR], len(numbers)) for piece, lead in zip(pieces, leads, strict=True)])
+    anchors = np.array([numbers.setdefault(piece[lead:lead + ANCHOR], len(numbers)) for piece, lead in zip(pieces, leads, strict=True)])
     sizes = np.array([*map(len, pieces)]) + 1
     symbols = np.frombuffer(b"\0".join(pieces) + b"\0", np.uint8).astype(np.int64) + 1
     piece = np.repeat(np.arange(len(pieces)), sizes)
@@ -143,7 +139,7 @@ def first_owners(pieces: list[bytes], leads: np.ndarray, owners: np.ndarray) ->
     lead = leads[piece]
     symbols[spot == sizes[piece] - 1] = 0
     symbols[spot == lead] = 257 + anchors
-    kept = (spot <= lead) | (spot >= lead + PIECE_ANCHOR)
+    kept = (spot <= lead) | (spot >= lead + ANCHOR)
     symbols, piece, spot = symbols[kept], piece[kept], spot[kept]
 
     is_start = spot <= sizes[piece] - 1 - LENGTH
@@ -151,7 +147,7 @@ def first_owners(pieces: list[bytes], leads: np.ndarray, owners: np.ndarray) ->
     order = order[is_start[order]]
     new = np.zeros(len(order), bool)
     new[0] = True
-    for step in range(LENGTH - PIECE_ANCHOR + 1):
+    for step in range(LENGTH - ANCHOR + 1):
         symbol = symbols[order + step]
         new[1:] |= symbol[1:] != symbol[:-1]
     firsts = np.flatnonzero(new)
@@ -160,19 +156,31 @@ def first_owners(pieces: list[bytes], leads: np.ndarray, owners: np.ndarray) ->
     return piece[is_start], least[is_start]
 
 
+def _may_repeat(pieces: list[bytes], leads: np.ndarray) -> np.ndarray:
+    """Whether each piece may share a string with another one.
+
+    A string has the anchor and, before or after it, half of its other
+    bytes.  Pieces of which neither half occurs again need no sorting.
+    """
+    half = (LENGTH - ANCHOR) // 2
+    before = [piece[lead - half:lead + ANCHOR] if lead >= half else None for piece, lead in zip(pieces, leads.tolist(), strict=True)]
+    after = [piece[lead:lead + ANCHOR + half] if len(piece) >= lead + ANCHOR + half else None
+             for piece, lead in zip(pieces, leads.tolist(), strict=True)]
+    times_before, times_after = Counter(before), Counter(after)
+    return np.array([(a is not None and times_before[a] > 1) or (b is not None and times_after[b] > 1)
+                     for a, b in zip(before, after, strict=True)], bool)
+
+
 def _compare_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of strings with one first owner: ``piece``, ``from_start``, ``to_start``, ``first_owner``.
 
-    Rows come sorted by anchor.  An anchor with a single piece needs no
-    comparison.
+    Rows come sorted by anchor.
     """
     def compare(table: pa.Table) -> pa.RecordBatch:
-        anchors = table.column("anchor").to_numpy()
         pieces, leads = table.column("piece").to_pylist(), table.column("lead").to_numpy()
         first, last = table.column("first_owner").to_numpy(), table.column("last_owner").to_numpy()
-        same = anchors[1:] == anchors[:-1]
-        several = np.flatnonzero(np.append(False, same) | np.append(same, False))
-        alone = np.flatnonzero(~(np.append(False, same) | np.append(same, False)))
+        compared = _may_repeat(pieces, leads)
+        several, alone = np.flatnonzero(compared), np.flatnonzero(~compared)
         strings = np.array([len(pieces[row]) - LENGTH + 1 for row in alone], np.int64)
         row, least = np.repeat(alone, strings), np.repeat(first[alone], strings)
         if len(several):
