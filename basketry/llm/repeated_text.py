@@ -27,8 +27,9 @@ from basketry.session import cut_lineage, release
 
 LENGTH = 50
 ANCHOR = 16
-# Text is scanned in stretches of this many bytes, so a long document takes no more memory than many short ones.
-STRETCH = (1 << 21) - LENGTH
+# Text is scanned in stretches whose places fit this many bits: they stay in the processor's cache, however long a document is.
+PLACE_BITS = 17
+STRETCH = (1 << PLACE_BITS) - LENGTH
 # Distinct pieces sorted at once.
 SORTED_PIECES = 20_000
 # An anchor with more distinct pieces than this is left; its strings are compared whole.
@@ -61,13 +62,15 @@ def _stretches(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray
     """Offset, bytes and usable string starts of stretches of the joined texts; no string crosses two texts."""
     joined = np.frombuffer(b"".join(texts), np.uint8)
     ends = np.cumsum([*map(len, texts)])
-    change = np.zeros(len(joined) + 1, np.int32)
-    np.add.at(change, np.maximum(ends - LENGTH + 1, np.append(0, ends[:-1])), 1)
-    np.add.at(change, ends, -1)
-    usable = np.cumsum(change)[:-1] == 0
     for start in range(0, len(joined) - LENGTH + 1, STRETCH):
         text = joined[start:start + STRETCH + LENGTH - 1]
-        yield start, text, usable[start:start + len(text) - LENGTH + 1]
+        size = len(text) - LENGTH + 1
+        # Strings that begin less than their length before the end of a text would go on into the next one.
+        near = np.unique(ends[np.searchsorted(ends, start, "right"):np.searchsorted(ends, start + len(text), "left")]) - start
+        change = np.zeros(size + 1, np.int32)
+        np.add.at(change, np.clip(near - LENGTH + 1, 0, size), 1)
+        np.add.at(change, np.minimum(near, size), -1)
+        yield start, text, np.cumsum(change, dtype=np.int32)[:-1] == 0
 
 
 def _anchors(text: np.ndarray, usable: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -77,8 +80,8 @@ def _anchors(text: np.ndarray, usable: np.ndarray) -> tuple[np.ndarray, np.ndarr
     """
     hashes = _hashes(text, ANCHOR)
     # The low bits give way to the place, so the smallest value also says where it is; of equal hashes the first one counts.
-    places = _smallest(hashes >> np.uint64(21) << np.uint64(21) | np.arange(len(hashes), dtype=np.uint64), LENGTH - ANCHOR + 1)
-    places = (places & np.uint64((1 << 21) - 1)).astype(np.int64)
+    places = _smallest(hashes >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS) | np.arange(len(hashes), dtype=np.uint64), LENGTH - ANCHOR + 1)
+    places = (places & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
     new = np.append(True, places[1:] != places[:-1]) | np.append(True, usable[1:] != usable[:-1])
     starts = np.flatnonzero(new & usable)
     return starts, places[starts], hashes[places[starts]].view(np.int64)

@@ -10,8 +10,6 @@ sorted again, and the work is linear in the text.
 
 from __future__ import annotations
 
-from collections import Counter
-
 import numpy as np
 
 
@@ -37,25 +35,22 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     now = len(members) - 1
     while now:
         own = [s for s in members[now] if group[s] == now]
-        own.sort()
-        before = []
+        if len(own) > 1:
+            own.sort()
+        extended: dict[int, int] = {}
         for s in own:
             p = (s or size) - 1
             while previous[p] >= 0:
                 p = previous[p]
             previous[s] = p
             if group[p]:
-                before.append(p)
-        if len(before) == 1:
-            extended = {(1, group[before[0]]): before}
-        else:
-            extended = {}
-            for p, times in Counter(before).items():
-                extended.setdefault((times, group[p]), []).append(p)
-        # Prefixes that the group extends more often become larger, so they are put directly above the old group first.
-        for times, old in sorted(extended, reverse=True) if len(extended) > 1 else extended:
-            new, above = len(members), higher[old]
-            moved = extended[times, old]
+                extended[p] = extended.get(p, 0) + 1
+        # Prefixes that the group extends more often become larger, so they are put directly above their old group first.
+        moves: dict[tuple[int, int], list[int]] = {}
+        for p, times in extended.items():
+            moves.setdefault((times, group[p]), []).append(p)
+        for times, old in sorted(moves, reverse=True) if len(moves) > 1 else moves:
+            new, above, moved = len(members), higher[old], moves[times, old]
             members.append(moved)
             lower.append(old)
             higher.append(above)
