@@ -30,6 +30,8 @@ ANCHOR = 16
 # Text is scanned in stretches whose places fit this many bits: they stay in the processor's cache, however long a document is.
 PLACE_BITS = 17
 STRETCH = (1 << PLACE_BITS) - LENGTH
+# Ranges of strings in a piece that are ruled out one by one.
+RANGES = 5
 # Distinct pieces sorted at once.
 SORTED_PIECES = 20_000
 # An anchor with more distinct pieces than this is left; its strings are compared whole.
@@ -159,36 +161,46 @@ def first_owners(pieces: list[bytes], leads: np.ndarray, owners: np.ndarray) ->
     return piece[is_start], least[is_start]
 
 
-def _may_repeat(pieces: list[bytes], leads: np.ndarray) -> np.ndarray:
-    """Whether each piece may share a string with another one.
+def _strings_to_compare(pieces: list[bytes], leads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last string of each piece that another piece may have as well; none if the last is before the first.
 
-    A string has the anchor and, before or after it, half of its other
-    bytes.  Pieces of which neither half occurs again need no sorting.
+    Strings are told apart by how many bytes they have before the anchor.
+    All strings in one range of that number have a middle part in common;
+    where it occurs in no other piece, none of them needs sorting.
     """
-    half = (LENGTH - ANCHOR) // 2
-    before = [piece[lead - half:lead + ANCHOR] if lead >= half else None for piece, lead in zip(pieces, leads.tolist(), strict=True)]
-    after = [piece[lead:lead + ANCHOR + half] if len(piece) >= lead + ANCHOR + half else None
-             for piece, lead in zip(pieces, leads.tolist(), strict=True)]
-    times_before, times_after = Counter(before), Counter(after)
-    return np.array([(a is not None and times_before[a] > 1) or (b is not None and times_after[b] > 1)
-                     for a, b in zip(before, after, strict=True)], bool)
+    rest = LENGTH - ANCHOR
+    bounds = [rest * number // RANGES for number in range(RANGES + 1)]
+    rows = [*zip(pieces, leads.tolist(), strict=True)]
+    last_start = np.array([*map(len, pieces)]) - LENGTH
+    first, last = last_start + 1, np.full(len(pieces), -1)
+    for low, high in zip(bounds, bounds[1:], strict=False):
+        middles = [piece[lead - low:lead + LENGTH - high] if lead >= low and len(piece) >= lead + LENGTH - high else None for piece, lead in rows]
+        times = Counter(middles)
+        times[None] = 0
+        again = np.array([times[middle] > 1 for middle in middles], bool)
+        first = np.where(again, np.minimum(first, np.maximum(leads - high, 0)), first)
+        last = np.where(again, np.maximum(last, np.minimum(leads - low, last_start)), last)
+    return first, last
 
 
 def _compare_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of strings with one first owner: ``piece``, ``from_start``, ``to_start``, ``first_owner``.
+    """Runs of strings with one first owner: ``piece_key``, ``from_start``, ``to_start``, ``first_owner``.
 
     Rows come sorted by anchor.
     """
     def compare(table: pa.Table) -> pa.RecordBatch:
         pieces, leads = table.column("piece").to_pylist(), table.column("lead").to_numpy()
         first, last = table.column("first_owner").to_numpy(), table.column("last_owner").to_numpy()
-        compared = _may_repeat(pieces, leads)
-        several, alone = np.flatnonzero(compared), np.flatnonzero(~compared)
-        strings = np.array([len(pieces[row]) - LENGTH + 1 for row in alone], np.int64)
-        row, least = np.repeat(alone, strings), np.repeat(first[alone], strings)
-        if len(several):
-            own, found = first_owners([pieces[row] for row in several], leads[several], first[several])
-            row, least = np.append(row, several[own]), np.append(least, found)
+        begin, end = _strings_to_compare(pieces, leads)
+        compared = np.flatnonzero(begin <= end)
+        strings = np.array([*map(len, pieces)]) - LENGTH + 1
+        row, least = np.repeat(np.arange(len(pieces)), strings), np.repeat(first, strings)
+        if len(compared):
+            begin, counts = begin[compared], (end - begin + 1)[compared]
+            own, found = first_owners([pieces[row][a:a + count + LENGTH - 1] for row, a, count in
+                                       zip(compared.tolist(), begin.tolist(), counts.tolist(), strict=True)], leads[compared] - begin, first[compared])
+            within = np.arange(len(own)) - np.repeat(np.cumsum(counts) - counts, counts)
+            least[(np.cumsum(strings) - strings)[compared[own]] + begin[own] + within] = found
         new = np.append(True, row[1:] != row[:-1])
         begins = np.flatnonzero(new)
         spot = np.arange(len(row)) - np.repeat(begins, np.diff(np.append(begins, len(row))))
@@ -199,9 +211,9 @@ def _compare_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         run, until = run[used], until[used]
         owner = pa.array(row[run])
         return pa.RecordBatch.from_arrays(
-            [table.column("anchor").combine_chunks().take(owner), table.column("piece").combine_chunks().take(owner), pa.array(spot[run].astype(np.int32)),
+            [table.column("anchor").combine_chunks().take(owner), table.column("piece_key").combine_chunks().take(owner), pa.array(spot[run].astype(np.int32)),
              pa.array(until.astype(np.int32)), pa.array(least[run]), table.column("times").combine_chunks().take(owner)],
-            ["anchor", "piece", "from_start", "to_start", "first_owner", "times"])
+            ["anchor", "piece_key", "from_start", "to_start", "first_owner", "times"])
 
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -233,12 +245,12 @@ def _anchor_cuts(anchors: np.ndarray) -> Iterator[tuple[int, int]]:
 
 def _compare_strings(pieces: DataFrame) -> DataFrame:
     """The result of ``_compare_pieces`` for crowded anchors: each string is a row and meets its equals by itself."""
-    strings = pieces.select("anchor", "piece", "first_owner", "last_owner", "times",
+    strings = pieces.select("anchor", "piece", "piece_key", "first_owner", "last_owner", "times",
                             F.explode(F.sequence(F.lit(0), F.length("piece") - LENGTH)).alias("from_start"))
     strings = strings.withColumn("string", F.expr(f"substring(piece, from_start + 1, {LENGTH})"))
     firsts = strings.groupBy("string").agg(F.min("first_owner").alias("least"))
     return (strings.join(firsts, "string").where("least < last_owner")
-            .select("anchor", "piece", "from_start", F.col("from_start").alias("to_start"), F.col("least").alias("first_owner"), "times"))
+            .select("anchor", "piece_key", "from_start", F.col("from_start").alias("to_start"), F.col("least").alias("first_owner"), "times"))
 
 
 def find_repeated_spans(texts: DataFrame) -> DataFrame:
@@ -257,14 +269,17 @@ def find_repeated_spans(texts: DataFrame) -> DataFrame:
                          .mapInArrow(_cut_pieces, "anchor long, lead int, piece binary, owner long, text_key long, start long"))
     release(candidates)
     distinct = cut_lineage(pieces.groupBy("anchor", "lead", "piece").agg(
-        F.min("owner").alias("first_owner"), F.max("owner").alias("last_owner"), F.count("*").alias("times")))
+        F.min("owner").alias("first_owner"), F.max("owner").alias("last_owner"), F.count("*").alias("times"))
+        .withColumn("piece_key", F.xxhash64("piece")))
     crowded = cut_lineage(distinct.groupBy("anchor").count().where(F.col("count") > CROWDED_ANCHOR).select("anchor"))
     compared = (distinct.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
-                .select("anchor", "lead", "piece", "first_owner", "last_owner", "times")
-                .mapInArrow(_compare_pieces, "anchor long, piece binary, from_start int, to_start int, first_owner long, times long"))
+                .select("anchor", "lead", "piece", "piece_key", "first_owner", "last_owner", "times")
+                .mapInArrow(_compare_pieces, "anchor long, piece_key long, from_start int, to_start int, first_owner long, times long"))
     repeated = cut_lineage(compared.unionByName(_compare_strings(distinct.join(crowded, "anchor"))))
     release(distinct, crowded)
-    spans = cut_lineage(join_facts(pieces.select("anchor", "piece", "owner", "text_key", "start"), repeated, ["anchor", "piece"], "times")
+    # From here on a piece goes by the hashes of its anchor and of its bytes, 128 bits.
+    named = pieces.select("anchor", F.xxhash64("piece").alias("piece_key"), "owner", "text_key", "start")
+    spans = cut_lineage(join_facts(named, repeated, ["anchor", "piece_key"], "times")
                         .where("first_owner < owner").groupBy("owner", "text_key")
                         .agg(F.collect_list(F.struct((F.col("start") + F.col("from_start")).alias("begin"),
                                                      (F.col("start") + F.col("to_start") + LENGTH).alias("end"))).alias("spans")))
