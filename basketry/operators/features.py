@@ -72,10 +72,11 @@ def customer_country_rollup(clean: DataFrame) -> DataFrame:
     An invoice whose lines carry two countries is counted once, under
     the first of them: a window over each (customer, invoice) marks one
     row, and it needs no exchange because the rows are already
-    partitioned by (customer, invoice).
+    partitioned by (customer, invoice).  Lines without a number belong to
+    no invoice.
     """
-    once = F.row_number().over(Window.partitionBy("CustomerID", "InvoiceNo")
-                               .orderBy(F.col("Country").asc_nulls_first())) == 1
+    once = F.col("InvoiceNo").isNotNull() & (F.row_number().over(
+        Window.partitionBy("CustomerID", "InvoiceNo").orderBy(F.col("Country").asc_nulls_first())) == 1)
     rows = invoice_country_totals(clean).withColumn("invoice_once", once.cast("long"))
     return (rows.groupBy("CustomerID", "Country")
             .agg(F.max("last_at").alias("last_at"), F.sum("revenue").alias("revenue"),

@@ -165,7 +165,8 @@ def describe(df: DataFrame, columns: list[str], approximate: bool = False,
     at position p*(count-1) and come from ``exact_quantiles``, which never
     gathers a column in one task.  With ``approximate`` the quartiles are
     Greenwald-Khanna sketch values (each an observed value within
-    count/accuracy ranks of the target) and need no second pass.
+    count/accuracy ranks of the target) and need no second pass.  Every
+    column has a row, also when there are no values.
     """
     long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("Feature"), F.col(c).cast("double").alias("x"))
                                         for c in columns])))
@@ -176,7 +177,9 @@ def describe(df: DataFrame, columns: list[str], approximate: bool = False,
     if not approximate:
         moments = moments.join(exact_quantiles(long, "Feature", "x", QUARTILES, accuracy), "Feature", "left")
     order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("Feature"))
-    return (moments.select("Feature", "count", "mean", "std", "min",
+    names = df.sparkSession.createDataFrame([(name,) for name in columns], "Feature string")
+    return (names.join(moments, "Feature", "left")
+            .select("Feature", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "mean", "std", "min",
                            F.col("q")[0].cast("double").alias("p25"), F.col("q")[1].cast("double").alias("p50"),
                            F.col("q")[2].cast("double").alias("p75"), "max")
             .orderBy(order))
