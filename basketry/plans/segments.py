@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import profiling, reports
+from basketry.operators import cube, profiling, reports
 from basketry.schemas import CLUSTER_FEATURES, SHARE_COLUMNS
+from basketry.session import fresh_folder
 from basketry.sources.tables import read_customer_segments
 
 # The dashboard filter settings used by the filtered-view job.
@@ -74,6 +75,11 @@ def kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.kpis(_segments(spark, tables_dir))
 
 
+def dashboard_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored cube behind the dashboard's country filter: figures by country and segment."""
+    return cube.figures(cube.store_cube(_segments(spark, tables_dir), fresh_folder(spark, "dashboard-cube")))
+
+
 def segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.segment_summary(_segments(spark, tables_dir))
 
