@@ -93,8 +93,13 @@ def customer_totals(clean: DataFrame, home_country: str = HOME_COUNTRY) -> DataF
     ranked after rounding to 6 decimals, so the order of partial sums
     cannot flip a tie; ties go to the name first in code-point order.
     """
+    return roll_up_countries(customer_country_rollup(clean), home_country)
+
+
+def roll_up_countries(sums: DataFrame, home_country: str = HOME_COUNTRY) -> DataFrame:
+    """``customer_totals`` from the rows of ``customer_country_rollup``."""
     rank_key = F.when(F.col("Country").isNotNull(), F.struct(-F.round(F.col("revenue"), 6), F.col("Country")))
-    return (customer_country_rollup(clean).groupBy("CustomerID")
+    return (sums.groupBy("CustomerID")
             .agg(F.max("last_at").alias("last_purchase"),
                  F.sum("invoices").cast("bigint").alias("Frequency"),
                  F.sum("revenue").alias("Monetary"),
@@ -153,7 +158,12 @@ def customer_features(clean: DataFrame, home_country: str = HOME_COUNTRY, refere
     latest clean timestamp of ``clean`` plus 24 hours), for scoring a
     subset of customers against the whole table's date.
     """
-    totals = _with_recency(customer_totals(clean, home_country), reference)
+    return features_of_totals(customer_totals(clean, home_country), reference)
+
+
+def features_of_totals(totals: DataFrame, reference=None) -> DataFrame:
+    """``customer_features`` from the rows of ``customer_totals``."""
+    totals = _with_recency(totals, reference)
     return totals.select("CustomerID", "Recency", "Frequency", "Monetary",
                          *_shares(F.col("Monetary")), "PrimaryCountry", F.col("IsUK").cast("int").alias("IsUK"))
 
