@@ -227,3 +227,33 @@ def test_vector_search_of_few_or_no_vectors(spark):
     assert sorted((r.query_id, r.vec_id) for r in vector_search.search(index, index.vectors).collect()) == [
         (1, 2), (1, 3), (2, 1), (2, 3), (3, 1), (3, 2)]
     assert vector_search.build_index(spark.createDataFrame([(1, [0.0])], schema)) is None
+
+
+def test_vector_search_of_repeated_ids_and_other_lengths(spark, monkeypatch):
+    # With so small a sample each length has one list, so the search is exact.
+    monkeypatch.setattr(vector_search, "MAX_SAMPLE", 10)
+    rng = np.random.default_rng(11)
+    rows = [(k % 40 if k % 7 else None, rng.normal(size=5 if k % 3 else 2).tolist()) for k in range(90)]
+    rows += [rows[1]] * 15 + [(7, [1.0]), (8, [1.0] * 3000)]
+    index = vector_search.build_index(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    found = {}
+    for r in vector_search.search(index, index.vectors, 10).orderBy("query_row", "rank").collect():
+        found.setdefault((r.query_id, r.query_row), []).append((r.vec_id, r.score))
+    expected = []
+    for k, (query_id, query) in enumerate(rows):
+        near = [(float(np.sqrt(((np.array(query) - np.array(v)) ** 2).sum())), vec_id is None, vec_id or 0)
+                for j, (vec_id, v) in enumerate(rows) if j != k and len(v) == len(query)]
+        if near:
+            expected.append((query_id, [(None if missing else vec_id, pytest.approx(score)) for score, missing, vec_id in sorted(near)[:10]]))
+    order = lambda item: (item[0] is None, item[0] or 0, len(item[1]))
+    actual = sorted(((query_id, near) for (query_id, _), near in found.items()), key=order)
+    assert len(actual) == len(expected)
+    for item in actual:
+        assert item in expected
+
+
+def test_few_lists_are_probed_where_vectors_cluster():
+    rng = np.random.default_rng(12)
+    spread = rng.normal(size=(4000, 32))
+    for points, most in ((spread + 20 * rng.normal(size=(60, 32))[rng.integers(0, 60, 4000)], 8), (spread, 63)):
+        assert vector_search._needed_probes(points, vector_search._fit_centroids(points, 63, rng)) <= most
