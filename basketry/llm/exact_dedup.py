@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -62,77 +63,131 @@ def text_hash(texts: pa.Array) -> pa.Array:
     return pa.array([hashlib.sha256(normalise(t)).hexdigest() for t in _as_bytes(texts)], pa.string())
 
 
-class QuotientFilter:
-    """A counting quotient filter over 64-bit fingerprints.
+def _pack(places: np.ndarray, size: int) -> bytes:
+    bits = np.zeros(size, bool)
+    bits[places] = True
+    return np.packbits(bits).tobytes()
+
+
+def _places(packed: bytes) -> np.ndarray:
+    return np.flatnonzero(np.unpackbits(np.frombuffer(packed, np.uint8)))
+
 
-    The high 32 bits of a fingerprint are its quotient, the low 32 bits its
-    remainder.  The remainders of one quotient form a sorted run, and runs
-    follow each other in quotient order, so two filters merge like sorted
-    lists and the counts of equal fingerprints add up.
+@dataclass(frozen=True)
+class QuotientFilter:
+    """A counting quotient filter over the 64-bit fingerprints that share their top ``shared_bits`` bits.
+
+    The next ``quotient_bits`` bits of a fingerprint, its quotient, name the
+    slot where it belongs; a slot holds the remaining bits.  Remainders of
+    one quotient form a sorted run, moved to later slots if earlier runs
+    need the room.  ``occupied`` marks quotients that have a run and
+    ``run_ends`` the last slot of each run.  A fingerprint that occurs more
+    than once is followed by as many counter slots, marked in ``counters``,
+    as its further occurrences need.  Nothing of a fingerprint is lost.
     """
 
-    def __init__(self, quotients: np.ndarray, run_lengths: np.ndarray, remainders: np.ndarray, counts: np.ndarray):
-        self.quotients, self.run_lengths, self.remainders, self.counts = quotients, run_lengths, remainders, counts
+    shared: int
+    shared_bits: int
+    quotient_bits: int
+    occupied: bytes
+    run_ends: bytes
+    counters: bytes
+    slots: bytes  # one bit plane for each bit of a remainder
 
-    @classmethod
-    def _from_sorted(cls, fingerprints: np.ndarray, counts: np.ndarray) -> QuotientFilter:
-        quotients, run_lengths = np.unique((fingerprints >> np.uint64(32)).astype(np.uint32), return_counts=True)
-        return cls(quotients, run_lengths.astype(np.uint32), fingerprints.astype(np.uint32), counts.astype(np.int64))
+    @property
+    def remainder_bits(self) -> int:
+        return 64 - self.shared_bits - self.quotient_bits
 
     @classmethod
-    def build(cls, fingerprints: np.ndarray) -> QuotientFilter:
-        """The filter of an array of unsigned 64-bit fingerprints."""
-        return cls._from_sorted(*np.unique(fingerprints, return_counts=True))
+    def from_sorted(cls, fingerprints: np.ndarray, counts: np.ndarray, shared_bits: int = 0) -> QuotientFilter:
+        """The filter of sorted distinct fingerprints, at least one, with their counts."""
+        quotient_bits = max(1, int(1.1 * (len(counts) + (counts > 1).sum())).bit_length())
+        width = 64 - shared_bits - quotient_bits
+        mask = np.uint64((1 << width) - 1)
+        further = (counts - 1).astype(np.uint64)
+        digits = [further >> np.uint64(shift) for shift in range(0, 64, width)]
+        needed = sum((digit > 0).astype(np.int64) for digit in digits)
+        quotients = (fingerprints >> np.uint64(width) & np.uint64((1 << quotient_bits) - 1)).astype(np.int64)
+        before = np.cumsum(1 + needed) - 1 - needed
+        first = np.maximum.accumulate(quotients - before) + before
+        last = first + needed
+        # Runs pushed beyond the last quotient get slots of their own.
+        size = -(-max(1 << quotient_bits, int(last[-1]) + 1) // 8) * 8
+        slots = np.zeros(size, np.uint64)
+        slots[first] = fingerprints & mask
+        counters = []
+        for number, digit in enumerate(digits):
+            place = first[needed > number] + 1 + number
+            slots[place] = digit[needed > number] & mask
+            counters.append(place)
+        ends = last[np.append(quotients[1:] != quotients[:-1], True)]
+        planes = b"".join(np.packbits((slots >> np.uint64(bit) & np.uint64(1)).astype(bool)).tobytes() for bit in range(width))
+        shared = int(fingerprints[0]) >> 64 - shared_bits
+        return cls(shared, shared_bits, quotient_bits, _pack(quotients, size), _pack(ends, size), _pack(np.concatenate(counters), size), planes)
+
+    def entries(self) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted distinct fingerprints and their counts."""
+        width = self.remainder_bits
+        planes = np.frombuffer(self.slots, np.uint8).reshape(width, -1)
+        slots = np.zeros(planes.shape[1] * 8, np.uint64)
+        for bit, plane in enumerate(planes):
+            slots |= np.unpackbits(plane).astype(np.uint64) << np.uint64(bit)
+        quotients, ends = _places(self.occupied), _places(self.run_ends)
+        starts = np.maximum(quotients, np.append(0, ends[:-1] + 1))
+        lengths = ends - starts + 1
+        used = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        is_counter = np.zeros(len(slots), bool)
+        is_counter[_places(self.counters)] = True
+        counter = is_counter[used]
+        first = used[~counter]
+        top = np.uint64(self.shared << 64 - self.shared_bits)
+        fingerprints = top | np.repeat(quotients, lengths)[~counter].astype(np.uint64) << np.uint64(width) | slots[first]
+        counts = np.ones(len(first), np.uint64)
+        owner = np.cumsum(~counter)[counter] - 1
+        digit = (used[counter] - first[owner] - 1).astype(np.uint64)
+        np.add.at(counts, owner, slots[used[counter]] << digit * np.uint64(width))
+        return fingerprints, counts.astype(np.int64)
 
     @classmethod
-    def merge(cls, filters: list[QuotientFilter]) -> QuotientFilter:
-        """One filter with the fingerprints and summed counts of all ``filters``."""
-        merged, place = np.unique(np.concatenate([f.fingerprints() for f in filters]), return_inverse=True)
-        counts = np.zeros(len(merged), np.int64)
-        np.add.at(counts, place, np.concatenate([f.counts for f in filters]))
-        return cls._from_sorted(merged, counts)
-
-    def fingerprints(self) -> np.ndarray:
-        """The sorted distinct fingerprints, restored from quotients and remainders."""
-        return np.repeat(self.quotients, self.run_lengths).astype(np.uint64) << np.uint64(32) | self.remainders
-
-    def slices(self, bits: int) -> Iterator[tuple[int, QuotientFilter]]:
-        """The filter cut by the top ``bits`` bits of the quotient, as (slice number, filter)."""
-        numbers = self.quotients >> np.uint32(32 - bits) if bits else np.zeros(len(self.quotients), np.uint32)
-        ends = np.concatenate([[0], np.cumsum(self.run_lengths, dtype=np.int64)])
-        present, first = np.unique(numbers, return_index=True)
-        for number, a, b in zip(present, first, [*first[1:], len(numbers)], strict=True):
-            inside = slice(ends[a], ends[b])
-            yield int(number), QuotientFilter(self.quotients[a:b], self.run_lengths[a:b], self.remainders[inside], self.counts[inside])
-
-    def to_bytes(self) -> tuple[bytes, bytes, bytes, bytes]:
-        return self.quotients.tobytes(), self.run_lengths.tobytes(), self.remainders.tobytes(), self.counts.tobytes()
+    def build(cls, fingerprints: np.ndarray, shared_bits: int = 0) -> list[QuotientFilter]:
+        """Filters of unsigned 64-bit fingerprints, one for each value of their top ``shared_bits`` bits that occurs."""
+        values, counts = np.unique(fingerprints, return_counts=True)
+        top = values >> np.uint64(64 - shared_bits) if shared_bits else np.zeros(len(values), np.uint64)
+        cuts = np.flatnonzero(top[1:] != top[:-1]) + 1
+        return [cls.from_sorted(v, c, shared_bits) for v, c in zip(np.split(values, cuts), np.split(counts, cuts), strict=True) if len(v)]
 
-    @classmethod
-    def from_bytes(cls, quotients: bytes, run_lengths: bytes, remainders: bytes, counts: bytes) -> QuotientFilter:
-        return cls(np.frombuffer(quotients, np.uint32), np.frombuffer(run_lengths, np.uint32),
-                   np.frombuffer(remainders, np.uint32), np.frombuffer(counts, np.int64))
+    @staticmethod
+    def merge(filters: list[QuotientFilter]) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted fingerprints of all ``filters`` with their summed counts.
+
+        Every filter gives its fingerprints in order, so the stable sort
+        only merges sorted runs.
+        """
+        values, counts = (np.concatenate(side) for side in zip(*(f.entries() for f in filters), strict=True))
+        order = np.argsort(values, kind="stable")
+        values = values[order]
+        first = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+        return values[first], np.add.reduceat(counts[order], first)
 
 
-_FILTER_FIELDS = ["quotients", "run_lengths", "remainders", "counts"]
-_FILTER_SCHEMA = "slice int, " + ", ".join(f"{name} binary" for name in _FILTER_FIELDS)
+_FILTER_SCHEMA = "shared long, shared_bits int, quotient_bits int, occupied binary, run_ends binary, counters binary, slots binary"
 
 
 def repeated_fingerprints(fingerprints: DataFrame, slice_bits: int) -> DataFrame:
     """The fingerprints that occur more than once, with their counts.
 
     ``fingerprints`` has one long column.  Filters are built per partition
-    and merged per slice of the quotient range, ``2 ** slice_bits`` slices
+    and merged per slice of the fingerprint range, ``2 ** slice_bits`` slices
     in all; a slice holds each fingerprint once per filter however often it
     occurs, so frequent texts do not make one slice larger than another.
     """
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def emit() -> pa.RecordBatch:
-            rows = [(number, *part.to_bytes()) for number, part in QuotientFilter.build(np.concatenate(held)).slices(slice_bits)]
-            return pa.RecordBatch.from_arrays(
-                [pa.array(values, kind) for values, kind in zip(zip(*rows), [pa.int32(), *[pa.binary()] * 4], strict=True)],
-                ["slice", *_FILTER_FIELDS])
+            filters = QuotientFilter.build(np.concatenate(held), slice_bits)
+            return pa.RecordBatch.from_pylist([vars(f) for f in filters], schema)
 
+        schema = pa.schema([("shared", pa.int64()), ("shared_bits", pa.int32()), ("quotient_bits", pa.int32()),
+                            *[(name, pa.binary()) for name in ("occupied", "run_ends", "counters", "slots")]])
         held: list[np.ndarray] = []
         for batch in batches:
             if batch.num_rows:
@@ -144,13 +199,12 @@ def repeated_fingerprints(fingerprints: DataFrame, slice_bits: int) -> DataFrame
             yield emit()
 
     def merge(table: pa.Table) -> pa.Table:
-        rows = zip(*(table.column(name).to_pylist() for name in _FILTER_FIELDS), strict=True)
-        merged = QuotientFilter.merge([QuotientFilter.from_bytes(*row) for row in rows])
-        often = merged.counts > 1
-        return pa.table({"fingerprint": merged.fingerprints()[often].view(np.int64), "occurrences": merged.counts[often]})
+        values, counts = QuotientFilter.merge([QuotientFilter(**row) for row in table.to_pylist()])
+        often = counts > 1
+        return pa.table({"fingerprint": values[often].view(np.int64), "occurrences": counts[often]})
 
     return (fingerprints.mapInArrow(build, _FILTER_SCHEMA)
-            .groupBy("slice").applyInArrow(merge, "fingerprint long, occurrences long"))
+            .groupBy("shared").applyInArrow(merge, "fingerprint long, occurrences long"))
 
 
 def find_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -55,13 +55,31 @@ def test_empty_tables(spark):
     assert find_near_copies(empty).collect() == []
 
 
-def test_quotient_filters_merge_without_loss():
+@pytest.mark.parametrize("shared_bits", [0, 3, 9])
+def test_quotient_filters_merge_without_loss(shared_bits):
     rng = np.random.default_rng(2)
     parts = [rng.choice(rng.integers(0, 2 ** 64, 300, np.uint64), 500) for _ in range(4)]
-    pieces = [piece for part in parts for _, piece in QuotientFilter.build(part).slices(3)]
-    merged = QuotientFilter.merge([QuotientFilter.from_bytes(*piece.to_bytes()) for piece in pieces])
+    # Crowded quotients, at both ends of the range.
+    parts += [np.arange(700, dtype=np.uint64), np.uint64(2 ** 64 - 1) - np.arange(700, dtype=np.uint64) // np.uint64(3), parts[0]]
+    slices = {}
+    for piece in (piece for part in parts for piece in QuotientFilter.build(part, shared_bits)):
+        slices.setdefault(piece.shared, []).append(piece)
+    merged = [QuotientFilter.merge(slices[k]) for k in sorted(slices)]
     values, counts = np.unique(np.concatenate(parts), return_counts=True)
-    assert (merged.fingerprints() == values).all() and (merged.counts == counts).all()
+    assert (np.concatenate([v for v, _ in merged]) == values).all() and (np.concatenate([c for _, c in merged]) == counts).all()
+
+
+def test_quotient_filter_counts_of_any_size():
+    values = np.array([0, 5, 6, 2 ** 63, 2 ** 64 - 1], np.uint64)
+    counts = np.array([1, 2, 2 ** 62, 3, 2 ** 61 + 1])
+    found = QuotientFilter.from_sorted(values, counts).entries()
+    assert (found[0] == values).all() and (found[1] == counts).all()
+
+
+def test_quotient_filter_is_smaller_than_a_sorted_list_with_counts():
+    values = np.random.default_rng(3).integers(0, 2 ** 64, 40_000, np.uint64)
+    [whole] = QuotientFilter.build(values)
+    assert sum(map(len, (whole.occupied, whole.run_ends, whole.counters, whole.slots))) < 16 * 40_000
 
 
 def slow_fingerprint(text, size):
