@@ -38,12 +38,16 @@ def _as_bytes(column: pa.ChunkedArray | pa.Array) -> list[bytes | None]:
     return column.cast(pa.binary()).to_pylist()
 
 
+def _fingerprints(texts: list[bytes]) -> pa.Array:
+    return pa.array(np.fromiter((xxhash.xxh3_64_intdigest(t) for t in texts), np.uint64, len(texts)).view(np.int64))
+
+
 def _fingerprint_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = [normalise(t) for t in _as_bytes(batch.column(1))]
         yield pa.RecordBatch.from_arrays([
             batch.column(0),
-            pa.array(np.fromiter((xxhash.xxh3_64_intdigest(t) for t in texts), np.uint64, len(texts)).view(np.int64)),
+            _fingerprints(texts),
             pa.array([hashlib.sha256(t).hexdigest() for t in texts], pa.string()),
         ], ["doc_id", "fingerprint", "text_sha256"])
 
@@ -57,6 +61,12 @@ def _normalised_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         ], ["doc_id", "body", "text_sha256"])
 
 
+@F.arrow_udf(T.LongType())
+def text_fingerprint(texts: pa.Array) -> pa.Array:
+    """The 64-bit fingerprint of each normalised text."""
+    return _fingerprints([normalise(t) for t in _as_bytes(texts)])
+
+
 @F.arrow_udf(T.StringType())
 def text_hash(texts: pa.Array) -> pa.Array:
     """SHA-256 of each normalised text, the ``text_sha256`` of ``find_exact_copies``."""
@@ -207,6 +217,11 @@ def repeated_fingerprints(fingerprints: DataFrame, slice_bits: int) -> DataFrame
             .groupBy("shared").applyInArrow(merge, "fingerprint long, occurrences long"))
 
 
+def _slice_bits(spark: SparkSession) -> int:
+    """Bits that cut the fingerprints into some slices for each shuffle partition."""
+    return min(32, (4 * int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length())
+
+
 def find_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose texts are equal after lower-casing A-Z.
 
@@ -221,8 +236,7 @@ def find_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     spark = docs.sparkSession
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     prints = cut_lineage(source.mapInArrow(_fingerprint_batches, "doc_id long, fingerprint long, text_sha256 string"))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    repeated = repeated_fingerprints(prints.select("fingerprint"), slice_bits=min(32, (4 * partitions).bit_length()))
+    repeated = repeated_fingerprints(prints.select("fingerprint"), _slice_bits(spark))
 
     # Byte verification: texts with a repeated fingerprint are grouped by their bytes.
     suspects = prints.join(repeated, "fingerprint", "left_semi").select(F.col("doc_id").alias("suspect"))
@@ -244,10 +258,16 @@ def keep_one_copy(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Rows are told apart by their texts alone, so ids may repeat or be null.
     Among rows that share the largest id the other columns decide, the text
     first; all columns must have an order.  A null text counts as empty.
+    Texts whose fingerprint occurs once are kept without being compared.
+    ``docs`` is read more than once, so it should be a stored table.
     """
     order = [id_col, text_col, *(name for name in docs.columns if name not in (id_col, text_col))]
-    return (docs.groupBy(text_hash(F.col(text_col)).alias("text_sha256")).agg(F.max(F.struct(*order)).alias("document"))
-            .select("document.*").select(docs.columns))
+    rows = docs.select(text_fingerprint(F.col(text_col)).alias("fingerprint"), F.struct(*order).alias("document"))
+    repeated = cut_lineage(repeated_fingerprints(rows.select("fingerprint"), _slice_bits(docs.sparkSession)).select("fingerprint"))
+    compared = (rows.join(repeated, "fingerprint", "left_semi")
+                .groupBy(text_hash(F.col("document").getField(text_col)).alias("text_sha256")).agg(F.max("document").alias("document")))
+    single = rows.join(repeated, "fingerprint", "left_anti")
+    return single.select("document").unionByName(compared.select("document")).select("document.*").select(docs.columns)
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
