@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm import exact_dedup, mixing, packing, quality, simhash
 from basketry.llm.tables import read_table
-from basketry.session import cut_lineage
+from basketry.session import cut_lineage, release
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -63,5 +63,7 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents; each stage's result is stored and read again."""
     docs = read_table(spark, tables_dir, "documents")
     for _, stage in STAGES[:-1]:
-        docs = cut_lineage(stage(spark, docs, tables_dir))
+        kept = cut_lineage(stage(spark, docs, tables_dir))
+        release(docs)
+        docs = kept
     return STAGES[-1][1](spark, docs, tables_dir)
