@@ -1,9 +1,9 @@
 """Personal data in texts, found by anchor expansion.
 
 An Aho-Corasick automaton finds the places where personal data can be:
-at-signs, plus signs, digits, URL schemes and account cues.  From each
-anchor a small parser expands to the boundaries of an address, number or
-account and validates it.  Text away from anchors is never parsed.
+at-signs, plus signs, digits, URL schemes, and cues of accounts and secrets.
+From each anchor a small parser expands to the boundaries of an address,
+number, account or secret and validates it.  Text away from anchors is never parsed.
 """
 
 from __future__ import annotations
@@ -19,9 +19,13 @@ from pyspark.sql import functions as F
 
 from basketry.llm.tables import read_table
 
-# Kinds in the order in which they are reported: four base kinds, then what account and login cues add.
+# Kinds in the order in which they are reported: four base kinds, then what account, login and secret cues add.
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "iban", "login")
+KINDS = (*BASE_KINDS, "iban", "login", "secret")
+
+# Words that name a secret; each is found in lower case, in upper case and with a capital letter.
+SECRET_CUES = ("token", "secret", "password", "passwd", "pwd", "api_key", "api-key", "apikey", "access_key", "access-key",
+               "accesskey", "private_key", "private-key", "privatekey")
 
 _LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DIGITS = frozenset("0123456789")
@@ -31,12 +35,16 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _IBAN = re.compile(r"[\x20:=#-]{0,3}([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
 _LOGIN = re.compile(r"([^\s/@:]+:[^\s/@]+)@")
+# What may stand between a cue and its value: the rest of the name, a closing quote, then a colon or equals sign.
+_ASSIGNED = re.compile(r"[A-Za-z0-9_-]{0,32}[\"']?[\x20\t]{0,4}(?::=|=>|[:=])[\x20\t]{0,4}[\"']?")
+_SECRET = re.compile(r"[^\s\"'`,;<>()\[\]{}]+")
 
 
 @lru_cache(maxsize=1)
 def _anchors() -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
     for cue, kind in [("@", "email"), ("+", "phone"), ("://", "login"), ("IBAN", "iban"), ("iban", "iban"), ("Iban", "iban"),
+                      *((form, "secret") for cue in SECRET_CUES for form in (cue, cue.upper(), cue.capitalize())),
                       *((digit, "digit") for digit in _DIGITS)]:
         automaton.add_word(cue, kind)
     automaton.make_automaton()
@@ -53,6 +61,11 @@ def _valid_iban(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
 
 
+def _valid_secret(value: str) -> bool:
+    """Eight characters or more, with both a letter and a digit: plain words and plain numbers after a cue are prose."""
+    return len(value) >= 8 and any(map(str.isalpha, value)) and not _DIGITS.isdisjoint(value)
+
+
 def find_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all personal data, by kind and then start; positions count code points, ``end`` is exclusive.
 
@@ -100,6 +113,13 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
             m = _IBAN.match(text, at + 1)
             if m and _valid_iban(m[1]):
                 found["iban"].append(m.span(1))
+        elif kind == "secret":
+            m = _ASSIGNED.match(text, at + 1) if at >= past["secret"] else None
+            value = m and _SECRET.match(text, m.end())
+            if value:
+                past["secret"] = value.end()
+                if _valid_secret(value[0]):
+                    found["secret"].append(value.span())
         elif at >= past["login"]:
             m = _LOGIN.match(text, at + 1)
             past["login"] = at + 1

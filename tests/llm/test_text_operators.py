@@ -49,6 +49,21 @@ def test_personal_data_of_odd_rows(spark):
     assert found == {0: [], 1: [], 2: [("iban", 6, 33)], 3: [("email", 10, 29), ("login", 6, 16)], 4: [("ip", 2, 12)], 5: [("ip", 0, 7)], 6: []}
 
 
+def test_secrets_stand_behind_their_cues():
+    # All secrets are made up for the test.
+    def secrets(text):
+        return [text[start:end] for kind, start, end in personal_data.find_spans(text) if kind == "secret"]
+
+    assert secrets('é token = "0a1b2c3d4e"!!') == ["0a1b2c3d4e"]
+    assert secrets("API_KEY: abcd-1234-efgh, Password='hunter2hunter2'") == ["abcd-1234-efgh", "hunter2hunter2"]
+    assert secrets('{"aws_secret_access_key": "AbC/123+xyz="}') == ["AbC/123+xyz="]
+    assert secrets("token=token=abc12345 pwd:=x1y2z3w4") == ["token=abc12345", "x1y2z3w4"]
+    # Near misses: no sign behind the cue, plain words, plain numbers, short values, nothing at all.
+    for text in ["the token 0a1b2c3d4e", "password: remember it", "Secret = 1234567890", "pwd=a1b2c3", "token = ", "tokens", "token"]:
+        assert secrets(text) == []
+    assert secrets("token=" * 200_000) == []
+
+
 def test_chat_round_trip(spark):
     # Conversations made up for the test; some texts imitate control strings.
     template = chat.ChatTemplate()
