@@ -2,17 +2,22 @@
 
 A basket is the set of different products on one invoice of a customer.
 Recommendations are a product of two matrices, purchases (customers by
-products) and likeness (products by products).  Both are cut into blocks
-of bounded size, so neither has to fit on one machine and no table of all
-customers by all products is ever built.
+products) and likeness (products by products).  Likeness is cut into
+blocks of bounded size; each is sent to all executors once and meets every
+customer there, so neither table has to fit on one machine and no table of
+all customers by all products is ever built.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +27,7 @@ from basketry.session import cut_lineage, release
 GROUP_CUSTOMERS = 4096
 BLOCK_ENTRIES = 1 << 20
 PRODUCT_STEP = 1024
+SCORED = "CustomerID string, StockCode string, Score double"
 
 
 def basket_products(clean: DataFrame) -> DataFrame:
@@ -110,6 +116,18 @@ def score_products(bought: pa.Table, likeness: pa.Table, limit: int) -> pa.Table
                      "Score": pa.array(top[row, place], pa.float64())})
 
 
+def _scorer(likeness: Broadcast, limit: int):
+    """A function for ``mapInArrow`` that scores customers, rows of ``CustomerID`` and ``codes``, against one likeness block."""
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), GROUP_CUSTOMERS):
+                some = batch.slice(start, GROUP_CUSTOMERS)
+                codes = some.column("codes")
+                bought = pa.table({"CustomerID": some.column("CustomerID").take(pc.list_parent_indices(codes)), "StockCode": pc.list_flatten(codes)})
+                yield from score_products(bought, likeness.value, limit).to_batches()
+    return score
+
+
 def recommend_products(clean: DataFrame, limit: int = 10) -> DataFrame:
     """The products a customer has not bought that are most like those they have.
 
@@ -117,23 +135,20 @@ def recommend_products(clean: DataFrame, limit: int = 10) -> DataFrame:
     the customer bought, rounded to 6 decimals; only scores above 0 count
     and ties go to the code first in code-point order.
     """
+    spark = clean.sparkSession
     baskets = cut_lineage(basket_products(clean))
     likeness = cut_lineage(product_likeness(baskets))
-    bought = cut_lineage(baskets.select("CustomerID", "StockCode").distinct())
+    # A customer's different products are bounded by the catalogue, so one row can hold them.
+    customers = cut_lineage(baskets.groupBy("CustomerID").agg(F.collect_set("StockCode").alias("codes")))
     release(baskets)
-    groups = math.ceil(bought.select("CustomerID").distinct().count() / GROUP_CUSTOMERS)
     blocks = math.ceil(likeness.count() / BLOCK_ENTRIES)
-
-    def numbers(count: int):
-        """0 to ``count`` - 1, one row each; none if ``count`` is 0."""
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)) if count else F.array().cast("array<int>"))
-
-    purchases = bought.select(F.pmod(F.xxhash64("CustomerID"), F.lit(max(1, groups))).cast("int").alias("group"),
-                              numbers(blocks).alias("block"), "CustomerID", "StockCode")
-    entries = likeness.select(numbers(groups).alias("group"),
-                              F.pmod(F.xxhash64("AlsoBought"), F.lit(max(1, blocks))).cast("int").alias("block"),
-                              "StockCode", "AlsoBought", "likeness")
-    scored = (purchases.groupBy("group", "block").cogroup(entries.groupBy("group", "block"))
-              .applyInArrow(lambda some, like: score_products(some, like, limit), "CustomerID string, StockCode string, Score double"))
+    block_of = F.pmod(F.xxhash64("AlsoBought"), F.lit(max(1, blocks)))
+    best = [spark.createDataFrame([], SCORED)]
+    for block in range(blocks):
+        # A block holds about BLOCK_ENTRIES entries, whatever the size of the table.
+        held = spark.sparkContext.broadcast(likeness.filter(block_of == block).toArrow())
+        best.append(cut_lineage(customers.mapInArrow(_scorer(held, limit), SCORED)))
+        held.destroy()
+    release(customers, likeness)
     place = F.row_number().over(Window.partitionBy("CustomerID").orderBy(F.desc("Score"), "StockCode"))
-    return scored.withColumn("rank", place).filter(F.col("rank") <= limit).select("CustomerID", "rank", "StockCode", "Score")
+    return reduce(DataFrame.union, best).withColumn("rank", place).filter(F.col("rank") <= limit).select("CustomerID", "rank", "StockCode", "Score")
