@@ -39,9 +39,9 @@ def build_session(master: str | None = None, app_name: str = "basketry",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate tables.
 
-    It is the folder named by ``spark.checkpoint.dir``.  A session without
-    that setting uses a folder inside its warehouse, which every executor
-    can reach as well.
+    It is the folder named by ``spark.checkpoint.dir``.  Without that
+    setting, a folder inside the warehouse serves where every executor can
+    reach it: in a local session, or if the warehouse is on shared storage.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -49,7 +49,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     folder = sc.getConf().get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_intermediate"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        if not sc._jsc.sc().isLocal() and warehouse.startswith(("file:", "/")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share; the warehouse is on this machine only")
+        folder = f"{warehouse}/_intermediate"
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir()
 

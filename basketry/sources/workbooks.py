@@ -11,9 +11,10 @@ or text ``YYYY-MM-DD HH:MM:SS``.  Customer numbers become whole-number
 text whether stored as numbers or digits.
 
 A workbook cannot be split, so parallelism is per file: the table of
-uploads is grouped by path (one file per group) and each group is
-decoded on an executor.  A file that fails to decode anywhere yields no
-lines and one row in the list of unreadable files.
+uploads is decoded where it is read.  Rows of a sheet are parsed one at a
+time and handed on in batches, so memory does not grow with the sheet.  A
+file is parsed to its end before its first line is handed on: one that
+fails anywhere yields no lines and one row in the list of unreadable files.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ import io
 import posixpath
 import re
 import zipfile
+from collections.abc import Iterator
 from datetime import datetime, timedelta
+from itertools import islice
 from xml.etree import ElementTree
 
 from pyspark.sql import DataFrame
@@ -50,6 +53,7 @@ DECODED_SCHEMA = T.StructType([
     T.StructField("Country", T.StringType()),
     T.StructField("error", T.StringType()),
 ])
+ROWS_PER_BATCH = 10_000
 LINE_COLUMNS = [f.name for f in DECODED_SCHEMA.fields if f.name != "error"]
 
 
@@ -166,36 +170,47 @@ def _convert_line(path: str, number: int, named: dict) -> list[tuple]:
     return [(path, number, *values, None), *problems]
 
 
-def decode_workbook(path: str, content: bytes) -> list[tuple]:
-    """All lines of one workbook's first sheet with their unreadable cells, or raises if the file cannot be read."""
+def _sheet_rows(stream) -> Iterator[tuple[int, ElementTree.Element]]:
+    """Row number and cells of each sheet row, which is forgotten once the next is asked for."""
+    number, parent = 0, None
+    for event, element in ElementTree.iterparse(stream, events=("start", "end")):
+        if event == "start":
+            parent = element if element.tag == f"{_MAIN}sheetData" else parent
+        elif element.tag == f"{_MAIN}row":
+            # Rows may omit their number; they then follow the previous one.
+            number = int(element.get("r")) if element.get("r") else number + 1
+            yield number, element
+            parent.clear()
+
+
+def decode_workbook(path: str, content: bytes) -> Iterator[tuple]:
+    """The lines of one workbook's first sheet, each followed by its unreadable cells; raises where the file cannot be read."""
     book = zipfile.ZipFile(io.BytesIO(content))
     sheet_part, shared_part = _first_sheet(book)
     strings = _shared_strings(book, shared_part)
     header: dict[str, str] = {}
-    lines = []
-    number = 0
     with book.open(sheet_part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag != f"{_MAIN}row":
-                continue
-            # Rows and cells may omit their reference; they then follow the previous one.
-            number = int(element.get("r")) if element.get("r") else number + 1
+        for number, row in _sheet_rows(stream):
             values = {}
             position = 0
-            for cell in element.iter(f"{_MAIN}c"):
+            for cell in row.iter(f"{_MAIN}c"):
+                # Cells may omit their reference too.
                 match = _CELL_REF.match(cell.get("r", ""))
                 position = _column_number(match.group(1)) if match else position + 1
                 values[_column_letters(position)] = _cell_value(cell, strings)
             if number == 1:
                 header = {col: str(name) for col, name in values.items() if name is not None}
+                _require_columns(header)
             else:
-                named = {header[col]: val for col, val in values.items() if col in header}
-                lines += _convert_line(path, number, named)
-            element.clear()
+                _require_columns(header)
+                yield from _convert_line(path, number, {header[col]: val for col, val in values.items() if col in header})
+    _require_columns(header)
+
+
+def _require_columns(header: dict[str, str]) -> None:
     missing = [c for c in BUSINESS_COLUMNS if c not in header.values()]
     if missing:
         raise ValueError(f"first sheet lacks columns {missing}")
-    return lines
 
 
 def _arrow_schema():
@@ -209,15 +224,17 @@ def _arrow_schema():
 
 
 def _decode_upload(path: str, content: bytes):
-    """One upload as an Arrow batch of its lines, or of one error row."""
+    """One upload as Arrow batches of its lines, or one of a single error row."""
     import pyarrow as pa
     schema = _arrow_schema()
     try:
+        for _ in decode_workbook(path, content):
+            pass
         rows = decode_workbook(path, content)
     except Exception as exc:
-        rows = [(path, *[None] * (len(LINE_COLUMNS) - 1), f"{type(exc).__name__}: {exc}")]
-    columns = list(zip(*rows)) if rows else [[] for _ in schema]
-    return pa.RecordBatch.from_arrays([pa.array(list(column), type=field.type) for column, field in zip(columns, schema)], schema=schema)
+        rows = iter([(path, *[None] * (len(LINE_COLUMNS) - 1), f"{type(exc).__name__}: {exc}")])
+    while some := list(islice(rows, ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_arrays([pa.array(list(column), type=field.type) for column, field in zip(zip(*some), schema)], schema=schema)
 
 
 def decode_workbooks(uploads: DataFrame) -> DataFrame:
@@ -230,7 +247,7 @@ def decode_workbooks(uploads: DataFrame) -> DataFrame:
     def decode(batches):
         for batch in batches:
             for path, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-                yield _decode_upload(path, content.as_py())
+                yield from _decode_upload(path, content.as_py())
 
     return uploads.select("path", "content").mapInArrow(decode, DECODED_SCHEMA)
 
