@@ -153,6 +153,26 @@ def test_silhouette_matches_brute_force_and_sample(spark):
     assert every.silhouette == pytest.approx(float(np.mean(s)), rel=1e-9)
 
 
+def test_exact_silhouettes_store_each_point_once(spark, monkeypatch):
+    """What is stored on the way does not grow with the number of pairs of blocks."""
+    stored = []
+    write = C.cut_lineage
+    monkeypatch.setattr(C, "cut_lineage", lambda table, *rest: stored.append(table.count()) or write(table, *rest))
+    rng = np.random.default_rng(4)
+    pts = _points(spark, rng.normal(size=(600, 3)), labels=rng.integers(0, 3, size=600))
+    C.exact_silhouettes(pts, 3, ["label"], block_size=5).collect()
+    assert max(stored) <= 600
+
+
+def test_silhouette_far_from_the_origin(spark):
+    """Small distances keep their digits however far out the points lie."""
+    x = np.array([[1e5, 0.0], [1e5, 1e-3], [1e5, 0.5], [1e5, 0.502], [1e5, 0.502]])
+    pts = _points(spark, x, labels=[0, 0, 1, 1, 1])
+    a = np.array([1e-3, 1e-3, 2e-3, 1e-3, 1e-3])
+    b = np.array([1.504 / 3, 1.501 / 3, 0.4995, 0.5015, 0.5015])
+    assert C.mean_silhouette(pts, 2, ["label"]).first().silhouette == pytest.approx(float(np.mean((b - a) / b)), rel=1e-9)
+
+
 def _blobs(rng, n_per=60):
     centers = np.array([[0, 0, 0], [8, 0, 0], [0, 8, 0], [8, 8, 0]], dtype=float)
     parts, truth = [], []
