@@ -20,7 +20,7 @@ from basketry.sources.tables import read_customer_segments, read_invoice_lines
 def trace_returns(lines: DataFrame, output_dir: str) -> DataFrame:
     """Write ``purchases`` and ``unmatched_returns`` under ``output_dir`` and return the purchases as written."""
     spark = lines.sparkSession
-    traced = cut_lineage(habits.returns_by_purchase(cleaning.clean_transactions(lines), habits.returned_lines(lines)))
+    traced = cut_lineage(habits.returns_by_purchase(cleaning.clean_stored_lines(lines), habits.returned_lines(lines)))
     habits.purchases_after_returns(traced).write.mode("overwrite").parquet(f"{output_dir}/purchases")
     habits.unmatched_returns(traced).write.mode("overwrite").parquet(f"{output_dir}/unmatched_returns")
     release(traced)
@@ -35,18 +35,18 @@ def match_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly snapshots of every customer with their next 90 days, as training data for churn models."""
     lines = read_invoice_lines(spark, tables_dir)
-    return habits.customer_history(cleaning.clean_transactions(lines), cleaning.latest_clean_time(lines))
+    return habits.customer_history(cleaning.clean_stored_lines(lines), cleaning.latest_clean_time(lines))
 
 
 def discount_shoppers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers by the share of their spend at reduced prices, for clearance campaigns."""
-    return habits.discount_shoppers(cleaning.clean_transactions(read_invoice_lines(spark, tables_dir)))
+    return habits.discount_shoppers(cleaning.clean_stored_lines(read_invoice_lines(spark, tables_dir)))
 
 
 def replenishment_reminders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products that customers buy again and again, and how far the next purchase is overdue."""
     lines = read_invoice_lines(spark, tables_dir)
-    return habits.replenishment_reminders(cleaning.clean_transactions(lines), cleaning.latest_clean_time(lines))
+    return habits.replenishment_reminders(cleaning.clean_stored_lines(lines), cleaning.latest_clean_time(lines))
 
 
 def place_in_segments(customers: DataFrame, stored: DataFrame, label: str = "Cluster_KMeans") -> DataFrame:
@@ -71,7 +71,7 @@ def place_in_segments(customers: DataFrame, stored: DataFrame, label: str = "Clu
 def assign_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Today's customers placed in the segments of the stored segment table."""
     lines = read_invoice_lines(spark, tables_dir)
-    customers = features.customer_features(cleaning.clean_transactions(lines))
+    customers = features.customer_features(cleaning.clean_stored_lines(lines))
     return place_in_segments(customers, read_customer_segments(spark, tables_dir))
 
 

@@ -18,13 +18,13 @@ from basketry.sources.tables import read_invoice_lines
 
 
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.clean_transactions(read_invoice_lines(spark, tables_dir))
+    return cleaning.clean_stored_lines(read_invoice_lines(spark, tables_dir))
 
 
 def _clean_and_latest(spark: SparkSession, tables_dir: str):
     """Clean lines and their latest timestamp (a cheap scalar over the raw lines)."""
     lines = read_invoice_lines(spark, tables_dir)
-    return cleaning.clean_transactions(lines), cleaning.latest_clean_time(lines)
+    return cleaning.clean_stored_lines(lines), cleaning.latest_clean_time(lines)
 
 
 # --------------------------------------------------------------------------
@@ -96,7 +96,7 @@ def line_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_invoice_lines(spark, tables_dir)
     # Repeated lines do not change the extremes, so only the counts need deduplicated lines.
     valid = cleaning.filter_positive_lines(cleaning.drop_missing_customer(lines))
-    return profiling.equal_width_histograms(cleaning.clean_transactions(lines), ["Quantity", "UnitPrice"], 50, bounds_from=valid)
+    return profiling.equal_width_histograms(cleaning.clean_stored_lines(lines), ["Quantity", "UnitPrice"], 50, bounds_from=valid)
 
 
 # --------------------------------------------------------------------------

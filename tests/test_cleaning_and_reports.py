@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketry.operators import cleaning, features, profiling, reports
+from basketry.plans import lines
 from basketry.schemas import RAW_LINES_SCHEMA, SEGMENT_SCHEMA
 
 T0 = dt.datetime(2024, 1, 1)
@@ -238,3 +239,13 @@ def test_segment_personas_follow_the_profile_ranks(spark):
     df = spark.createDataFrame(rows, SEGMENT_SCHEMA)
     personas = {r.Segment: r.Persona for r in business_labels(df).collect()}
     assert personas == {0: "Champions", 1: "Loyal Customers", 2: "At-Risk High Value", 3: "New or Promising"}
+
+
+def test_more_lines_are_cleaned_by_more_tasks(spark, dirty, tmp_path, monkeypatch):
+    """The distinct lines that one task holds stay bounded, whatever the session's number of partitions."""
+    dirty.write.parquet(str(tmp_path / "invoice_lines.parquet"))
+    few = lines.clean_transactions(spark, str(tmp_path))
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", 1)
+    many = lines.clean_transactions(spark, str(tmp_path))
+    assert many.rdd.getNumPartitions() == len(DIRTY)
+    assert sorted(map(str, many.collect())) == sorted(map(str, few.collect()))
