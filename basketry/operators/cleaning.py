@@ -30,8 +30,8 @@ from basketry.schemas import BUSINESS_COLUMNS
 REASON_MISSING_CUSTOMER = "missing_customer"
 REASON_NON_POSITIVE = "non_positive"
 
-# Raw lines from which one task removes the repeats; their distinct lines take about half a gigabyte of memory.
-LINES_PER_TASK = 1_000_000
+# Raw lines from which one task removes the repeats; their distinct lines take about a quarter of a gigabyte of memory.
+LINES_PER_TASK = 500_000
 
 
 def _field_type(df: DataFrame, name: str) -> T.DataType:
@@ -109,8 +109,8 @@ def clean_transactions(lines: DataFrame, tasks: int = 0) -> DataFrame:
     """
     valid = lines.filter(~missing_customer(lines) & positive_line())
     normalized = valid.select(*normalized_business_columns(lines))
-    # Without a number Spark takes the session's and joins small partitions.
-    number = [tasks] if tasks > int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
+    # Without a number Spark joins partitions until there are about as many as cores, however large those are.
+    number = [max(tasks, lines.sparkSession.sparkContext.defaultParallelism)] if tasks > 1 else []
     distinct = normalized.repartition(*number, "CustomerID", "InvoiceNo").distinct()
     return distinct.withColumn("TotalPrice", F.col("Quantity") * F.col("UnitPrice"))
 

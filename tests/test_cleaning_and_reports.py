@@ -249,3 +249,10 @@ def test_more_lines_are_cleaned_by_more_tasks(spark, dirty, tmp_path, monkeypatc
     many = lines.clean_transactions(spark, str(tmp_path))
     assert many.rdd.getNumPartitions() == len(DIRTY)
     assert sorted(map(str, many.collect())) == sorted(map(str, few.collect()))
+
+
+def test_cleaning_tasks_are_not_joined_into_large_ones(spark, dirty, tmp_path, monkeypatch):
+    """Lines for several tasks stay in several tasks, although the session has more partitions than that."""
+    dirty.write.parquet(str(tmp_path / "invoice_lines.parquet"))
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", 6)
+    assert lines.clean_transactions(spark, str(tmp_path)).rdd.getNumPartitions() >= len(DIRTY) / 6
