@@ -61,16 +61,11 @@ def _normalised_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         ], ["doc_id", "body", "text_sha256"])
 
 
-@F.arrow_udf(T.LongType())
-def text_fingerprint(texts: pa.Array) -> pa.Array:
-    """The 64-bit fingerprint of each normalised text."""
-    return _fingerprints([normalise(t) for t in _as_bytes(texts)])
-
-
 @F.arrow_udf(T.StringType())
 def text_hash(texts: pa.Array) -> pa.Array:
     """SHA-256 of each normalised text, the ``text_sha256`` of ``find_exact_copies``."""
-    return pa.array([hashlib.sha256(normalise(t)).hexdigest() for t in _as_bytes(texts)], pa.string())
+    # One text at a time, so a task holds no second copy of a whole batch.
+    return pa.array([hashlib.sha256(normalise(t.as_py())).hexdigest() for t in texts.cast(pa.binary())], pa.string())
 
 
 def _pack(places: np.ndarray, size: int) -> bytes:
@@ -262,7 +257,9 @@ def keep_one_copy(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``docs`` is read more than once, so it should be a stored table.
     """
     order = [id_col, text_col, *(name for name in docs.columns if name not in (id_col, text_col))]
-    rows = docs.select(text_fingerprint(F.col(text_col)).alias("fingerprint"), F.struct(*order).alias("document"))
+    # Equal texts stay equal when letters beyond A-Z are lower-cased too; texts that only then agree are told apart below.
+    fingerprint = F.xxhash64(F.lower(F.coalesce(F.col(text_col).cast("string"), F.lit(""))))
+    rows = docs.select(fingerprint.alias("fingerprint"), F.struct(*order).alias("document"))
     repeated = cut_lineage(repeated_fingerprints(rows.select("fingerprint"), _slice_bits(docs.sparkSession)).select("fingerprint"))
     compared = (rows.join(repeated, "fingerprint", "left_semi")
                 .groupBy(text_hash(F.col("document").getField(text_col)).alias("text_sha256")).agg(F.max("document").alias("document")))

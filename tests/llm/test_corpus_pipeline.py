@@ -34,3 +34,11 @@ def test_one_document_of_each_near_group_is_kept(spark):
     assert [(doc_id, text) for doc_id, text in left if not text.startswith(LONG)] == sorted(
         [(8, "a text of its own"), (None, "nothing like the others here")], key=str)
     assert [doc_id for doc_id, text in left if text.startswith(LONG)] == [7]
+
+
+def test_only_texts_that_may_repeat_are_hashed_in_python(spark):
+    """Fingerprints of all texts come from Spark itself; texts that differ in letters beyond A-Z stay apart."""
+    docs = spark.createDataFrame(rows((1, "École"), (2, "école"), (3, "éCOLE"), (4, "alone")), SCHEMA)
+    left = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    assert left._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert kept(left) == [(1, "École"), (3, "éCOLE"), (4, "alone")]
