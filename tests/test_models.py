@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from basketry.operators import clustering as C
 from basketry.operators import lifetime
+from basketry.plans.segmentation import customer_points
 from basketry.sources import segment_export, workbooks
-from basketry.schemas import SEGMENT_SCHEMA
+from basketry.schemas import CLUSTER_FEATURES, SEGMENT_SCHEMA
 
 X3 = [0.0, 1.0, 10.0, 12.0, 30.0, 34.0, 100.0]
 
@@ -164,6 +165,14 @@ def test_exact_silhouettes_store_each_point_once(spark, monkeypatch):
     assert max(stored) <= 600
 
 
+def test_points_take_their_labels_along_without_a_join(spark):
+    rows = [(str(n), *map(float, range(n, n + len(CLUSTER_FEATURES))), n % 2) for n in range(6)]
+    customers = spark.createDataFrame(rows, ["CustomerID", *CLUSTER_FEATURES, "Cluster_KMeans"])
+    points, _ = customer_points(customers, keep=["Cluster_KMeans"])
+    assert {row.CustomerID: row.Cluster_KMeans for row in points.collect()} == {str(n): n % 2 for n in range(6)}
+    assert "Join" not in points._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_silhouette_far_from_the_origin(spark):
     """Small distances keep their digits however far out the points lie."""
     x = np.array([[1e5, 0.0], [1e5, 1e-3], [1e5, 0.5], [1e5, 0.502], [1e5, 0.502]])
