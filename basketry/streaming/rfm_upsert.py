@@ -30,8 +30,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import cleaning, features
-from basketry.schemas import BUSINESS_COLUMNS, CATEGORIES, RAW_LINES_SCHEMA
+from basketry.schemas import BUSINESS_COLUMNS, CATEGORIES
 from basketry.session import settings
+from basketry.streaming.landing import landed_lines, listing_settings
 
 # Batches whose changes a reader puts together at most.
 FOLD_EVERY = 32
@@ -116,12 +117,9 @@ def customer_features(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def start_rfm_upsert(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_location: str,
-                     files_per_batch: int = 50, available_now: bool = True):
+                     files_per_batch: int | None = None, available_now: bool = True):
     """Start the merging stream over the landing folder, oldest file first; returns the StreamingQuery."""
-    source = (spark.readStream.schema(RAW_LINES_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_batch)
-              .parquet(landing_dir))
-    writer = (running_sums(source).writeStream.outputMode("update")
+    writer = (running_sums(landed_lines(spark, landing_dir, files_per_batch)).writeStream.outputMode("update")
               .foreachBatch(lambda changed, batch_id: _store_changes(changed, state_dir, batch_id))
               .option("checkpointLocation", checkpoint_location))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -131,10 +129,11 @@ def start_rfm_upsert(spark: SparkSession, landing_dir: str, state_dir: str, chec
 
 
 def run_until_caught_up(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_location: str,
-                        files_per_batch: int = 50) -> DataFrame:
+                        files_per_batch: int | None = None) -> DataFrame:
     """Merge every file currently in the landing folder, then return the current table."""
-    query = start_rfm_upsert(spark, landing_dir, state_dir, checkpoint_location, files_per_batch)
-    query.awaitTermination()
+    with settings(spark, listing_settings(spark)):
+        query = start_rfm_upsert(spark, landing_dir, state_dir, checkpoint_location, files_per_batch)
+        query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
     return customer_rfm(spark, state_dir)

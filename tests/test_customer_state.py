@@ -65,3 +65,10 @@ def test_a_batch_that_runs_again_changes_nothing(spark, folders):
     os.remove(os.path.join(checkpoint, "commits", "2"))
     os.remove(os.path.join(checkpoint, "commits", ".2.crc"))
     assert_same_rows(rfm_upsert.run_until_caught_up(spark, *folders, files_per_batch=1).toPandas(), before)
+
+
+def test_small_files_are_merged_together(spark, folders):
+    landing, state, _ = folders
+    land(spark, landing, [[line(str(number), JANUARY)] for number in range(60)])
+    assert rfm_upsert.run_until_caught_up(spark, *folders).first().Frequency == 60
+    assert [r.batch for r in spark.read.parquet(f"{state}/changes").select("batch").distinct().collect()] == [0]
