@@ -16,6 +16,7 @@ from basketry.operators import lifetime
 from basketry.plans.segmentation import customer_points
 from basketry.sources import segment_export, workbooks
 from basketry.schemas import CLUSTER_FEATURES, SEGMENT_SCHEMA
+from basketry.session import settings
 
 X3 = [0.0, 1.0, 10.0, 12.0, 30.0, 34.0, 100.0]
 
@@ -393,3 +394,12 @@ def test_fit_towards_a_bound_is_flagged(spark):
     fit = lifetime.fit_bgnbd(spark.createDataFrame(rows, "frequency double, recency double, T double"))
     assert not fit.converged
     assert fit.iterations < 40
+
+
+def test_a_fit_step_starts_no_more_tasks_than_there_are_cores(spark):
+    shared = {"spark.sql.shuffle.partitions": "50", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, shared):
+        rows = lifetime.compress(spark.range(100).selectExpr("id % 5 AS x", "id % 2 AS m"), ["x", "m"])
+        assert rows.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert sorted(map(tuple, rows.collect())) == [(x, m, 10.0) for x in range(5) for m in range(2)]
+    rows.unpersist()
