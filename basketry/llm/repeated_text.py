@@ -12,7 +12,6 @@ are equal.
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,8 +29,8 @@ ANCHOR = 16
 # Text is scanned in stretches whose places fit this many bits: they stay in the processor's cache, however long a document is.
 PLACE_BITS = 17
 STRETCH = (1 << PLACE_BITS) - LENGTH
-# Ranges of strings in a piece that are ruled out one by one.
-RANGES = 5
+# Strings of a piece that are compared together; a divisor of the number of strings that one anchor can have.
+RANGE = 5
 # Distinct pieces sorted at once.
 SORTED_PIECES = 20_000
 # An anchor with more distinct pieces than this is left; its strings are compared whole.
@@ -128,59 +127,76 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["anchor", "lead", "piece", "owner", "text_key", "start"])
 
 
-def first_owners(pieces: list[bytes], leads: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every string in ``pieces``, one piece after another, its piece and the smallest owner of an equal string.
+def _numbered(rows: np.ndarray) -> np.ndarray:
+    """A number from 0 for each row, equal for equal rows, in order of appearance."""
+    width = rows.shape[1] * rows.itemsize
+    values = pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), len(rows), [None, pa.py_buffer(np.ascontiguousarray(rows))])
+    return values.dictionary_encode().indices.to_numpy()
 
-    The anchor, which all strings of a piece hold, starts at ``leads`` and
-    counts as one symbol in the suffix array, so equal strings are equal
-    runs of ``LENGTH - ANCHOR + 1`` symbols.
-    """
-    numbers: dict[bytes, int] = {}
-    anchors = np.array([numbers.setdefault(piece[lead:lead + ANCHOR], len(numbers)) for piece, lead in zip(pieces, leads, strict=True)])
-    sizes = np.array([*map(len, pieces)]) + 1
-    symbols = np.frombuffer(b"\0".join(pieces) + b"\0", np.uint8).astype(np.int64) + 1
-    piece = np.repeat(np.arange(len(pieces)), sizes)
-    spot = np.arange(len(symbols)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    lead = leads[piece]
-    symbols[spot == sizes[piece] - 1] = 0
-    symbols[spot == lead] = 257 + anchors
-    kept = (spot <= lead) | (spot >= lead + ANCHOR)
-    symbols, piece, spot = symbols[kept], piece[kept], spot[kept]
-
-    is_start = spot <= sizes[piece] - 1 - LENGTH
+
+def _least_of_equal_strings(parts: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The smallest owner of each run of ``RANGE`` symbols in ``parts``, by row and first symbol; a 0 is no symbol."""
+    kept = np.flatnonzero((parts != 0) | (np.arange(2 * RANGE) == 2 * RANGE - 1))
+    symbols = parts.ravel()[kept]
+    row, column = np.divmod(kept, 2 * RANGE)
+    is_start = np.zeros(len(symbols), bool)
+    is_start[:-RANGE] = (column[:-RANGE] < RANGE) & (column[RANGE - 1:-1] == column[:-RANGE] + RANGE - 1)
     order = suffix_array(symbols)
     order = order[is_start[order]]
     new = np.zeros(len(order), bool)
     new[0] = True
-    for step in range(LENGTH - ANCHOR + 1):
+    for step in range(RANGE):
         symbol = symbols[order + step]
         new[1:] |= symbol[1:] != symbol[:-1]
     firsts = np.flatnonzero(new)
-    least = np.empty(len(symbols), np.int64)
-    least[order] = np.repeat(np.minimum.reduceat(owners[piece[order]], firsts), np.diff(np.append(firsts, len(order))))
-    return piece[is_start], least[is_start]
+    least = np.repeat(owners[:, None], RANGE, axis=1)
+    least[row[order], column[order]] = np.repeat(np.minimum.reduceat(owners[row[order]], firsts), np.diff(np.append(firsts, len(order))))
+    return least
 
 
-def _strings_to_compare(pieces: list[bytes], leads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First and last string of each piece that another piece may have as well; none if the last is before the first.
+def first_owners(pieces: list[bytes], leads: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """For every string in ``pieces``, one piece after another, the smallest owner of an equal string.
 
-    Strings are told apart by how many bytes they have before the anchor.
-    All strings in one range of that number have a middle part in common;
-    where it occurs in no other piece, none of them needs sorting.
+    The anchor, which all strings of a piece hold, starts at ``leads``.
+    Strings are told apart by how many bytes they have before it, in ranges
+    of ``RANGE`` numbers.  All strings of a piece in one range have a long
+    middle in common, which counts as one symbol.  Only where it occurs
+    again between other bytes do suffix arrays have to show which strings
+    are equal.
     """
-    rest = LENGTH - ANCHOR
-    bounds = [rest * number // RANGES for number in range(RANGES + 1)]
-    rows = [*zip(pieces, leads.tolist(), strict=True)]
-    last_start = np.array([*map(len, pieces)]) - LENGTH
-    first, last = last_start + 1, np.full(len(pieces), -1)
-    for low, high in zip(bounds, bounds[1:], strict=False):
-        middles = [piece[lead - low:lead + LENGTH - high] if lead >= low and len(piece) >= lead + LENGTH - high else None for piece, lead in rows]
-        times = Counter(middles)
-        times[None] = 0
-        again = np.array([times[middle] > 1 for middle in middles], bool)
-        first = np.where(again, np.minimum(first, np.maximum(leads - high, 0)), first)
-        last = np.where(again, np.maximum(last, np.minimum(leads - low, last_start)), last)
-    return first, last
+    text = np.frombuffer(b"".join(pieces), np.uint8)
+    sizes = np.array([*map(len, pieces)])
+    begins, strings = np.cumsum(sizes) - sizes, sizes - LENGTH + 1
+    least = np.repeat(owners, strings)
+    middle = LENGTH - RANGE + 1
+    windows = np.lib.stride_tricks.sliding_window_view(text, middle)
+    around = np.concatenate([np.arange(1 - RANGE, 1), np.arange(middle, middle + RANGE - 1)])
+    for low in range(0, LENGTH - ANCHOR + 1, RANGE):
+        row = np.flatnonzero((leads >= low) & (sizes >= leads - low + middle))
+        at = begins[row] + leads[row] - low
+        number = _numbered(windows[at])
+        again = np.bincount(number)[number] > 1
+        row, at, number = row[again], at[again], number[again]
+        if not len(row):
+            continue
+        # The bytes before the middle, the middle, the bytes after it, and an end.
+        places = at[:, None] + around
+        inside = (places >= begins[row, None]) & (places < (begins + sizes)[row, None])
+        parts = np.zeros((len(row), 2 * RANGE), np.int32)
+        parts[:, :-1] = np.where(inside, text[np.clip(places, 0, len(text) - 1)].astype(np.int32) + 1, 0)
+        parts[:, RANGE - 1] = 257 + number
+        part = _numbered(parts)
+        _, example = np.unique(part, return_index=True)
+        first = np.full(len(example), LAST_ID)
+        np.minimum.at(first, part, owners[row])
+        found = np.repeat(first[:, None], RANGE, axis=1)
+        unclear = np.bincount(number[example])[number[example]] > 1
+        if unclear.any():
+            found[unclear] = _least_of_equal_strings(parts[example[unclear]], first[unclear])
+        which, column = np.nonzero(inside[:, :RANGE] & inside[:, RANGE - 1:])
+        string = (np.cumsum(strings) - strings + leads - low - RANGE + 1)[row[which]] + column
+        least[string] = found[part[which], column]
+    return least
 
 
 def _compare_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,16 +207,8 @@ def _compare_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     def compare(table: pa.Table) -> pa.RecordBatch:
         pieces, leads = table.column("piece").to_pylist(), table.column("lead").to_numpy()
         first, last = table.column("first_owner").to_numpy(), table.column("last_owner").to_numpy()
-        begin, end = _strings_to_compare(pieces, leads)
-        compared = np.flatnonzero(begin <= end)
         strings = np.array([*map(len, pieces)]) - LENGTH + 1
-        row, least = np.repeat(np.arange(len(pieces)), strings), np.repeat(first, strings)
-        if len(compared):
-            begin, counts = begin[compared], (end - begin + 1)[compared]
-            own, found = first_owners([pieces[row][a:a + count + LENGTH - 1] for row, a, count in
-                                       zip(compared.tolist(), begin.tolist(), counts.tolist(), strict=True)], leads[compared] - begin, first[compared])
-            within = np.arange(len(own)) - np.repeat(np.cumsum(counts) - counts, counts)
-            least[(np.cumsum(strings) - strings)[compared[own]] + begin[own] + within] = found
+        row, least = np.repeat(np.arange(len(pieces)), strings), first_owners(pieces, leads, first)
         new = np.append(True, row[1:] != row[:-1])
         begins = np.flatnonzero(new)
         spot = np.arange(len(row)) - np.repeat(begins, np.diff(np.append(begins, len(row))))

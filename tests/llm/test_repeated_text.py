@@ -70,6 +70,24 @@ def test_anchors_do_not_depend_on_stretches(monkeypatch):
         map(tuple, zip(*(whole.column(i).to_pylist() for i in (0, 1)), strict=True)))
 
 
+def test_only_distinct_parts_with_a_common_middle_are_sorted(monkeypatch):
+    import pyarrow as pa
+
+    chance = random.Random(5)
+    passage = chance.randbytes(70)
+    pieces = [passage + bytes([owner]) + chance.randbytes(9) for owner in range(200)]
+    owners = pa.array(range(200))
+    batch = pa.record_batch({"anchor": [1] * 200, "lead": pa.array([30] * 200, pa.int32()), "piece": pieces, "piece_key": owners,
+                             "first_owner": owners, "last_owner": owners, "times": [1] * 200})
+    symbols = []
+    monkeypatch.setattr(repeated_text, "suffix_array", lambda text: symbols.append(len(text)) or suffix_array(text))
+    rows = pa.Table.from_batches([*repeated_text._compare_pieces(iter([batch]))]).to_pylist()
+    assert [(row["piece_key"], row["from_start"], row["first_owner"]) for row in rows] == [(owner, 0, 0) for owner in range(1, 200)]
+    assert {row["to_start"] for row in rows} == {20}
+    # The strings inside the passage are the same everywhere, so only those at its end are sorted.
+    assert sum(symbols) <= 200 * 10
+
+
 def test_repeated_and_missing_ids(spark):
     text = "A passage that is clearly longer than fifty bytes, all told."
     rows = [(5, text), (5, text), (5, text + "!"), (None, text), (None, "short")]
