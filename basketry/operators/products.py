@@ -79,52 +79,63 @@ def _numbered(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarra
     return names[order], places[encoded.indices.to_numpy()]
 
 
-def score_products(bought: pa.Table, likeness: pa.Table, limit: int) -> pa.Table:
+class LikenessBlock:
+    """Likeness entries (``StockCode``, ``AlsoBought``, ``likeness``) in the order in which customers are scored against them."""
+
+    def __init__(self, likeness: pa.Table):
+        self.products, known = _numbered(likeness.column("StockCode"))
+        self.offers, offer = _numbered(likeness.column("AlsoBought"))
+        order = np.argsort(known, kind="stable")
+        self.known, self.offer, self.values = known[order], offer[order], likeness.column("likeness").to_numpy()[order]
+
+
+def _places(codes: pa.ChunkedArray, names: np.ndarray) -> np.ndarray:
+    """The place of every code among ``names``, -1 if it is not there."""
+    return pc.fill_null(pc.index_in(codes, value_set=pa.array(names, pa.string())), -1).to_numpy()
+
+
+def score_products(bought: pa.Table, likeness: pa.Table | LikenessBlock, limit: int) -> pa.Table:
     """The best ``limit`` new products per customer from one block of likeness columns.
 
-    ``bought`` has ``CustomerID`` and ``StockCode``; ``likeness`` has
-    ``StockCode``, ``AlsoBought`` and ``likeness``.
+    ``bought`` has ``CustomerID`` and ``StockCode``.  To score many groups
+    of customers, arrange ``likeness`` once as a ``LikenessBlock``.
     """
+    likeness = likeness if isinstance(likeness, LikenessBlock) else LikenessBlock(likeness)
     customers, buyer = _numbered(bought.column("CustomerID"))
-    columns = [bought.column("StockCode"), likeness.column("StockCode"), likeness.column("AlsoBought")]
-    products, numbers = _numbered(pa.chunked_array([chunk for column in columns for chunk in column.chunks], pa.string()))
-    item, known, offered = np.split(numbers, np.cumsum([len(column) for column in columns[:2]]))
-    offers, offer = np.unique(offered, return_inverse=True)
-    values = likeness.column("likeness").to_numpy()
-
-    by_item, by_known = np.argsort(item), np.argsort(known)
-    scores = np.zeros((len(customers), len(offers)))
-    for start in range(0, len(products), PRODUCT_STEP):
+    item, own = (_places(bought.column("StockCode"), names) for names in (likeness.products, likeness.offers))
+
+    by_item = np.argsort(item)
+    scores = np.zeros((len(customers), len(likeness.offers)))
+    for start in range(0, len(likeness.products), PRODUCT_STEP):
         edges = [start, start + PRODUCT_STEP]
         purchases = by_item[slice(*np.searchsorted(item, edges, sorter=by_item))]
-        entries = by_known[slice(*np.searchsorted(known, edges, sorter=by_known))]
+        entries = slice(*np.searchsorted(likeness.known, edges))
         has = np.zeros((len(customers), PRODUCT_STEP))
         has[buyer[purchases], item[purchases] - start] = 1
-        like = np.zeros((PRODUCT_STEP, len(offers)))
-        like[known[entries] - start, offer[entries]] = values[entries]
+        like = np.zeros((PRODUCT_STEP, len(likeness.offers)))
+        like[likeness.known[entries] - start, likeness.offer[entries]] = likeness.values[entries]
         scores += has @ like
 
-    column = np.minimum(np.searchsorted(offers, item), max(0, len(offers) - 1))
-    owned = offers[column] == item if len(offers) else np.zeros(len(item), bool)
-    scores[buyer[owned], column[owned]] = 0
+    scores[buyer[own >= 0], own[own >= 0]] = 0
     scores = np.round(scores, 6)
     # Offers stand in code-point order, so a stable sort settles ties.
     best = np.argsort(-scores, axis=1, kind="stable")[:, :limit]
     top = np.take_along_axis(scores, best, axis=1)
     row, place = np.nonzero(top > 0)
-    return pa.table({"CustomerID": pa.array(customers[row], pa.string()), "StockCode": pa.array(products[offers[best[row, place]]], pa.string()),
+    return pa.table({"CustomerID": pa.array(customers[row], pa.string()), "StockCode": pa.array(likeness.offers[best[row, place]], pa.string()),
                      "Score": pa.array(top[row, place], pa.float64())})
 
 
 def _scorer(likeness: Broadcast, limit: int):
     """A function for ``mapInArrow`` that scores customers, rows of ``CustomerID`` and ``codes``, against one likeness block."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = LikenessBlock(likeness.value)
         for batch in batches:
             for start in range(0, len(batch), GROUP_CUSTOMERS):
                 some = batch.slice(start, GROUP_CUSTOMERS)
                 codes = some.column("codes")
                 bought = pa.table({"CustomerID": some.column("CustomerID").take(pc.list_parent_indices(codes)), "StockCode": pc.list_flatten(codes)})
-                yield from score_products(bought, likeness.value, limit).to_batches()
+                yield from score_products(bought, block, limit).to_batches()
     return score
 
 

@@ -64,6 +64,20 @@ def test_scores_do_not_depend_on_products_multiplied_at_a_time(monkeypatch):
     assert products.score_products(bought, likeness, 5).equals(whole)
 
 
+def test_likeness_is_arranged_once_for_all_groups_of_customers(monkeypatch):
+    class Held:
+        value = pa.table({"StockCode": [str(a) for a in range(30) for _ in range(30)], "AlsoBought": [str(b) for _ in range(30) for b in range(30)],
+                          "likeness": np.arange(900) / 900})
+
+    long_columns, numbered = [], products._numbered
+    monkeypatch.setattr(products, "GROUP_CUSTOMERS", 2)
+    monkeypatch.setattr(products, "_numbered", lambda column: long_columns.append(len(column) >= 900) or numbered(column))
+    batch = pa.record_batch({"CustomerID": [str(c) for c in range(20)], "codes": [[str(c), str(c + 1)] for c in range(20)]})
+    scored = pa.Table.from_batches([*products._scorer(Held, 3)(iter([batch, batch]))])
+    assert len(scored) == 2 * 20 * 3
+    assert sum(long_columns) == 2
+
+
 def test_products_of_an_empty_table(baskets):
     assert products.also_bought(baskets.limit(0)).collect() == []
     assert products.recommend_products(baskets.limit(0)).collect() == []
